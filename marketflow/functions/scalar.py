@@ -41,14 +41,14 @@ def slash_time(col: Column) -> Column:
 def parse_time(col: Column) -> Column:
     """Parse a time given either as epoch ms (integer) or ISO-8601 UTC text."""
     text = col.cast("string")
-    as_ms = F.when(text.rlike(r"^-?[0-9]+$"), F.timestamp_millis(F.try_cast(text, "long")))
+    as_ms = F.when(text.rlike(r"^-?[0-9]+$"), F.timestamp_millis(text.try_cast("long")))
     as_iso = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]X"))
     return F.coalesce(as_ms, as_iso)
 
 
 def to_dec(col: Column) -> Column:
     """Exact conversion to decimal(24,8); null when the text is not a number."""
-    return F.try_cast(col, DEC_SQL)
+    return col.try_cast(DEC_SQL)
 
 
 def seeded_uniform(seed: int, *keys: Column) -> Column:

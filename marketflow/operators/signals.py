@@ -54,64 +54,70 @@ _EXIT_SCHEMA = T.StructType([
 ])
 
 
-def _first_exits(pdf: pd.DataFrame) -> pd.DataFrame:
-    """First exit at or after each BUY of one (configuration, coin) series.
-
-    Sparse tables of range max price and range min SELL price let every entry
-    skip ahead by powers of two while no bar in the skipped range triggers;
-    ``p -> p / entry - 1`` is monotone, so a range triggers exactly when its
-    extreme price does.
-    """
-    pdf = pdf.sort_values("idx", kind="stable")
-    price = pdf["price"].to_numpy(dtype=np.float64)
-    sig = pdf["signal"].to_numpy()
-    idx = pdf["idx"].to_numpy(dtype=np.int64)
-    n = len(price)
-    min_profit = float(pdf["min_profit"].iloc[0])
-    max_loss = float(pdf["max_loss"].iloc[0])
-    is_sell = sig == SELL
-    sell_price = np.where(is_sell, price, np.inf)
-    highs, lows = [price], [sell_price]
-    step = 1
-    while step * 2 <= n:
-        h, lo = highs[-1], lows[-1]
-        highs.append(np.maximum(h[:-step], h[step:]))
-        lows.append(np.minimum(lo[:-step], lo[step:]))
-        step *= 2
-
-    entries = np.flatnonzero(sig == BUY)
-    entry_price = price[entries]
-    valid = entry_price != 0
-    cur = entries.copy()
-    with np.errstate(divide="ignore", invalid="ignore"):
-        for k in range(len(highs) - 1, -1, -1):
-            span = 1 << k
-            can = valid & (cur + span <= n)
-            pos = np.where(can, cur, 0)
-            hi = highs[k][np.minimum(pos, len(highs[k]) - 1)]
-            lo = lows[k][np.minimum(pos, len(lows[k]) - 1)]
-            trig = (hi / entry_price - 1 > min_profit) | (lo / entry_price - 1 < max_loss)
-            cur = np.where(can & ~trig, cur + span, cur)
-        found = valid & (cur < n)
-        at = np.where(found, cur, 0)
-        r = price[at] / entry_price - 1
-    stop = found & is_sell[at] & (r < max_loss)
-    exit_type = np.where(stop, "stop", np.where(found, "profit", None))
-    exit_idx = pd.Series(np.where(found, idx[at], 0), dtype="Int64").mask(~pd.Series(found))
-    return pd.DataFrame({
-        "config_id": np.full(len(entries), pdf["config_id"].iloc[0], dtype=np.int64),
-        "coin": np.full(len(entries), pdf["coin"].iloc[0], dtype=object),
-        "entry_idx": idx[entries],
-        "exit_idx": exit_idx,
-        "exit_type": exit_type,
-    })
+def _exit_search():
+    """The per-series exit search, built as a closure so it ships to workers by value."""
+    buy, sell = BUY, SELL
+
+    def first_exits(pdf: pd.DataFrame) -> pd.DataFrame:
+        """First exit at or after each BUY of one (configuration, coin) series.
+
+        Sparse tables of range max price and range min SELL price let every entry
+        skip ahead by powers of two while no bar in the skipped range triggers;
+        ``p -> p / entry - 1`` is monotone, so a range triggers exactly when its
+        extreme price does.
+        """
+        pdf = pdf.sort_values("idx", kind="stable")
+        price = pdf["price"].to_numpy(dtype=np.float64)
+        sig = pdf["signal"].to_numpy()
+        idx = pdf["idx"].to_numpy(dtype=np.int64)
+        n = len(price)
+        min_profit = float(pdf["min_profit"].iloc[0])
+        max_loss = float(pdf["max_loss"].iloc[0])
+        is_sell = sig == sell
+        sell_price = np.where(is_sell, price, np.inf)
+        highs, lows = [price], [sell_price]
+        step = 1
+        while step * 2 <= n:
+            h, lo = highs[-1], lows[-1]
+            highs.append(np.maximum(h[:-step], h[step:]))
+            lows.append(np.minimum(lo[:-step], lo[step:]))
+            step *= 2
+
+        entries = np.flatnonzero(sig == buy)
+        entry_price = price[entries]
+        valid = entry_price != 0
+        cur = entries.copy()
+        with np.errstate(divide="ignore", invalid="ignore"):
+            for k in range(len(highs) - 1, -1, -1):
+                span = 1 << k
+                can = valid & (cur + span <= n)
+                pos = np.where(can, cur, 0)
+                hi = highs[k][np.minimum(pos, len(highs[k]) - 1)]
+                lo = lows[k][np.minimum(pos, len(lows[k]) - 1)]
+                trig = (hi / entry_price - 1 > min_profit) | (lo / entry_price - 1 < max_loss)
+                cur = np.where(can & ~trig, cur + span, cur)
+            found = valid & (cur < n)
+            at = np.where(found, cur, 0)
+            r = price[at] / entry_price - 1
+        stop = found & is_sell[at] & (r < max_loss)
+        exit_type = np.where(stop, "stop", np.where(found, "profit", None))
+        exit_idx = pd.Series(np.where(found, idx[at], 0), dtype="Int64").mask(~pd.Series(found))
+        return pd.DataFrame({
+            "config_id": np.full(len(entries), pdf["config_id"].iloc[0], dtype=np.int64),
+            "coin": np.full(len(entries), pdf["coin"].iloc[0], dtype=object),
+            "entry_idx": idx[entries],
+            "exit_idx": exit_idx,
+            "exit_type": exit_type,
+        })
+
+    return first_exits
 
 
 def lot_exits(signals: DataFrame) -> DataFrame:
     """For each BUY (a lot), its exit bar and type, or nulls while the lot stays open."""
     narrow = signals.select("config_id", "coin", "idx", F.col("price").cast("double").alias("price"),
                             "signal", "min_profit", "max_loss")
-    exits = narrow.groupBy("config_id", "coin").applyInPandas(_first_exits, schema=_EXIT_SCHEMA)
+    exits = narrow.groupBy("config_id", "coin").applyInPandas(_exit_search(), schema=_EXIT_SCHEMA)
     bars = signals.select("config_id", "coin", "idx", "open_time", "price")
     entry = bars.select("config_id", "coin", F.col("idx").alias("entry_idx"),
                         F.col("open_time").alias("entry_time"), F.col("price").alias("entry_price"))

@@ -1,0 +1 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used as tests."""

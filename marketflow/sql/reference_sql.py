@@ -1,0 +1,8 @@
+"""Reference SQL for queries whose result plain SQL can state.
+
+Each constant is DuckDB SQL over the landed tables registered as views under
+their own names, with each query's default parameters.  Tests compare the
+Spark jobs against them.
+"""
+
+ORACLES: dict[str, str] = {}
