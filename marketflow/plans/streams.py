@@ -1,8 +1,85 @@
-"""Structured Streaming jobs."""
+"""Streaming jobs over the landed tables, run until the available input is processed.
 
+Each job reads its table from ``data_dir`` as a file stream (one micro-batch
+per file, ``max_files`` per trigger), processes everything available, closes
+what the end of input completes, and returns the table it maintained.  Pass
+``store`` to keep state between runs: a second run resumes from the
+checkpoint and adds nothing for input it has already seen.
+"""
 
-def stream_candles(spark, data_dir):
-    raise NotImplementedError
+from __future__ import annotations
 
+import datetime as dt
 
-stream_tick_candles = stream_bars = stream_features = stream_candles
+from pyspark.sql import DataFrame, SparkSession
+
+from marketflow.schemas import BAR_SCHEMA, CANDLE_SCHEMA, DEFAULT_THRESHOLD, FEATURE_SCHEMA, HORIZONS
+from marketflow.session import run_dir
+from marketflow.sources.tables import candles as clean_candles
+from marketflow.sources.tables import read_table
+from marketflow.streaming import pipeline as P
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+    """A landed table read as a file stream: the table's files in ``data_dir``."""
+    schema = read_table(spark, data_dir, name).schema
+    return (spark.readStream.schema(schema)
+            .option("pathGlobFilter", f"{name}*.parquet")
+            .option("maxFilesPerTrigger", max_files)
+            .parquet(data_dir))
+
+
+def _watermark(query):
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark:
+        return None
+    return dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ")
+
+
+def stream_candles(spark, data_dir, store=None, source_dir=None) -> DataFrame:
+    """Candles appended by the page stream, one per key not already stored."""
+    root = store or run_dir(spark, "stream_candles")
+    pages = table_stream(spark, source_dir or data_dir, "kline_pages")
+    stored = clean_candles(spark, data_dir)
+    q = P.pages_to_candles(pages, stored, f"{root}/added", f"{root}/quarantine", f"{root}/checkpoint")
+    q.awaitTermination()
+    return P.read_table(spark, f"{root}/added", CANDLE_SCHEMA)
+
+
+def stream_tick_candles(spark, data_dir, lateness: str = P.DEFAULT_TICK_LATENESS, store=None,
+                        source_dir=None, close: bool = True) -> DataFrame:
+    """One-minute candles from the trade stream, each emitted once the watermark passes it."""
+    root = store or run_dir(spark, "stream_tick_candles")
+    src = source_dir or data_dir
+    q = P.tick_candles(table_stream(spark, src, "trade_ticks"), f"{root}/candles",
+                       f"{root}/checkpoint", lateness)
+    q.awaitTermination()
+    if close:
+        ticks = spark.read.parquet(f"{src}/trade_ticks*.parquet")
+        P.close_tick_candles(spark, ticks, f"{root}/candles", _watermark(q))
+    return P.read_table(spark, f"{root}/candles", CANDLE_SCHEMA)
+
+
+def stream_bars(spark, data_dir, threshold=DEFAULT_THRESHOLD, store=None, source_dir=None,
+                close: bool = True) -> DataFrame:
+    """Dollar bars from the candle stream; bars are final once their candles are past lateness."""
+    root = store or run_dir(spark, "stream_bars")
+    candles = table_stream(spark, source_dir or data_dir, "minute_candles")
+    q = P.candles_to_bars(candles, root, f"{root}/checkpoint", threshold)
+    q.awaitTermination()
+    if close:
+        P.close_bars(spark, root, threshold)
+    return P.read_table(spark, f"{root}/bars", BAR_SCHEMA)
+
+
+def stream_features(spark, data_dir, threshold=DEFAULT_THRESHOLD, horizons=HORIZONS, store=None,
+                    source_dir=None, close: bool = True) -> DataFrame:
+    """Feature rows appended as the streamed bars complete their label horizons."""
+    root = store or run_dir(spark, "stream_features")
+    candles = table_stream(spark, source_dir or data_dir, "minute_candles")
+    q = P.candles_to_bars(candles, root, f"{root}/checkpoint", threshold, horizons=horizons)
+    q.awaitTermination()
+    if close:
+        P.close_bars(spark, root, threshold, horizons)
+    return P.read_table(spark, f"{root}/features", FEATURE_SCHEMA)

@@ -71,3 +71,10 @@ FEATURE_KEYS = ["coin", "aggregation", "idx"]
 FEATURE_COLUMNS = FEATURE_KEYS + ["open_time", "close_value"] + FEATURE_NAMES + [LABEL]
 
 CONFIG_PARAMS = ["buy_thr", "sell_thr", "min_profit", "max_loss", "position_sizing"]
+
+FEATURE_SCHEMA = T.StructType(
+    [T.StructField("coin", T.StringType()), T.StructField("aggregation", T.IntegerType()),
+     T.StructField("idx", T.LongType()), T.StructField("open_time", T.TimestampType()),
+     T.StructField("close_value", DEC)]
+    + [T.StructField(n, T.DoubleType()) for n in FEATURE_NAMES]
+    + [T.StructField(LABEL, T.DoubleType())])
