@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketflow.schemas import BAR_COLUMNS, DEC_SQL, DEFAULT_THRESHOLD
+from marketflow.session import cpu_partitions
 
 # Notional is scanned as integers in units of 1e-8, the scale of decimal(24,8),
 # so the strict comparison with the threshold is exact.
@@ -82,7 +83,7 @@ def bar_assignment(candles: DataFrame, threshold: float = DEFAULT_THRESHOLD,
         F.unix_micros("open_time").alias("t_us"),
         (F.col("quote_asset_volume").cast(DEC_SQL) * F.lit(UNITS)).cast("long").alias("units"),
     )
-    scanned = narrow.groupBy("coin").applyInPandas(
+    scanned = narrow.repartition(cpu_partitions(candles.sparkSession), "coin").groupBy("coin").applyInPandas(
         _boundary_scan(threshold_units, newest_first), schema=_SCAN_SCHEMA)
     return scanned.select(
         "coin",

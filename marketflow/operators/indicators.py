@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.scalar import ratio
 from marketflow.schemas import DEC_SQL, FEATURE_NAMES, HORIZONS
+from marketflow.session import cpu_partitions
 
 DEFAULT_CHUNK_BARS = 250_000
 MA_SIZES = (20, 100)
@@ -59,8 +60,9 @@ def chunk_bars(bars: DataFrame, horizons=HORIZONS, chunk_size: int = DEFAULT_CHU
     c = F.lit(int(chunk_size))
     first = F.greatest(F.lit(0).cast("long"), F.floor((F.col("idx") - ahead) / c))
     last = F.floor((F.col("idx") + behind) / c)
+    n = cpu_partitions(bars.sparkSession)
     return (bars.withColumn("chunk", F.explode(F.sequence(first, last)))
-            .repartition("coin", "chunk"))
+            .repartition(n, "coin", "chunk"))
 
 
 def _lag(col: str, n: int, w) -> Column:
@@ -73,33 +75,50 @@ def horizon_blocks(chunked: DataFrame, a: int, chunk_size: int = DEFAULT_CHUNK_B
 
     Kept rows: bars owned by their chunk with ``idx >= 100a`` and, when
     ``labelled``, a bar ``a`` steps ahead (i.e. ``idx <= N-a-1``).
+
+    Prices enter the windows as doubles (every decimal(24,8) price with up to
+    15 significant digits maps to a distinct double) and block close sums as
+    exact integers in units of 1e-8, so window arithmetic stays on primitive
+    types inside generated code.  Exact decimal block statistics are computed
+    only for queries that select them.
     """
     w = Window.partitionBy("coin", "chunk").orderBy("idx")
     block = w.rowsBetween(-a, -1)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
+    dbl = {c: F.col(c).cast("double") for c in ("open_value", "close_value", "high", "low")}
+    close_units = (F.col("close_value") * F.lit(10 ** 8)).cast("long")
 
-    # Layer 1: block-0 extremes, edge prices, running (exclusive) prefix sums.
+    # Layer 1: block-0 extremes and sums, edge prices, running (exclusive) prefix sums.
     layer1 = chunked.select(
         "coin", "chunk", "idx", "open_time", "close_value",
-        F.max("high").over(block).alias("block_high"),
-        F.min("low").over(block).alias("block_low"),
-        F.min("close_value").over(block).alias("block_min_close"),
-        F.max("close_value").over(block).alias("block_max_close"),
-        F.lag("open_value", a).over(w).alias("block_open"),
-        F.lag("close_value", 1).over(w).alias("block_close"),
-        F.lead("close_value", a).over(w).alias("future_close"),
-        *[F.coalesce(F.sum(src).over(before), F.lit(0)).alias(f"p_{name}")
+        F.max(dbl["high"]).over(block).alias("block_high"),
+        F.min(dbl["low"]).over(block).alias("block_low"),
+        F.min(dbl["close_value"]).over(block).alias("block_min_close"),
+        F.max(dbl["close_value"]).over(block).alias("block_max_close"),
+        F.lag(dbl["open_value"], a).over(w).alias("block_open"),
+        F.lag(dbl["close_value"], 1).over(w).alias("block_close"),
+        F.lead(dbl["close_value"], a).over(w).alias("future_close"),
+        F.sum(close_units).over(block).alias("s0_close"),
+        *[F.sum(F.col(src).cast("double")).over(block).alias(f"s0_{name}")
+          for name, src in _SUMMED.items() if name != "close"],
+        *[F.coalesce(F.sum(F.col(src).cast("double")).over(before), F.lit(0.0)).alias(f"p_{name}")
           for name, src in _SUMMED.items()],
+        # Exact decimal block statistics, kept only where a query returns them.
+        F.max("high").over(block).alias("dec_high"),
+        F.min("low").over(block).alias("dec_low"),
+        F.lag("open_value", a).over(w).alias("dec_open"),
+        F.lag("close_value", 1).over(w).alias("dec_close"),
+        F.sum("volume").over(block).alias("dec_volume"),
+        F.sum("trades").over(block).alias("dec_trades"),
     )
 
-    # Layer 2: block-0 sums and moving sums as differences of prefix sums.
-    block_sums = [(F.col(f"p_{n}") - _lag(f"p_{n}", a, w)).alias(f"s0_{n}") for n in _SUMMED]
+    # Layer 2: moving sums as differences of prefix sums; block-0 typical price.
     ma_sums = [(F.col(f"p_{n}") - _lag(f"p_{n}", size * a, w)).alias(f"ma_sum_{n}_{size}")
                for n in _SUMMED for size in MA_SIZES]
-    layer2 = layer1.select("*", *block_sums, *ma_sums)
+    layer2 = layer1.select("*", *ma_sums)
     layer2 = layer2.withColumn(
-        "tp_0", (F.col("s0_close").cast("double") / a + F.col("block_high").cast("double")
-                 + F.col("block_low").cast("double")) / 3.0)
+        "tp_0", (F.col("s0_close").cast("double") / (a * 1e8) + F.col("block_high")
+                 + F.col("block_low")) / 3.0)
 
     # Layer 3: earlier blocks are lags of block 0 by k*a rows.
     lags = ([_lag("s0_close", k * a, w).alias(f"s_{k}") for k in range(1, 21)]
@@ -112,7 +131,41 @@ def horizon_blocks(chunked: DataFrame, a: int, chunk_size: int = DEFAULT_CHUNK_B
     keep = owned & (F.col("idx") >= F.lit(max(MA_SIZES) * a))
     if labelled:
         keep = keep & F.col("future_close").isNotNull()
-    return layer3.where(keep).withColumn("aggregation", F.lit(a).cast("int"))
+    kept = layer3.where(keep).withColumn("aggregation", F.lit(a).cast("int"))
+    return _block_summaries(kept)
+
+
+def _sum(cols: list[Column]) -> Column:
+    return reduce(lambda x, y: x + y, cols)
+
+
+def _block_summaries(df: DataFrame) -> DataFrame:
+    """Means, spreads and extremes over block lags, as named columns.
+
+    Staging them in their own projections keeps each generated expression
+    small: the deviation sums reference the mean column instead of repeating
+    its formula, so generated methods stay within the JIT size limit.
+    """
+    bb = [F.col(f"tp_{k}") for k in BB_BLOCKS]
+    cc = [F.col(f"tp_{k}") for k in CCI_BLOCKS]
+    diffs = [(F.col(f"s_{k}") - F.col(f"s_{k + 1}")).cast("double") for k in RSI_BLOCKS]
+    means = df.select(
+        "*",
+        (_sum(bb) / len(bb)).alias("bb_mid"),
+        (_sum(cc) / len(cc)).alias("cci_mean"),
+        F.greatest(*cc).alias("cci_max"), F.least(*cc).alias("cci_min"),
+        F.least(*[F.col(f"minc_{k}") for k in STOCH_BLOCKS]).alias("stoch_lo"),
+        F.greatest(*[F.col(f"maxc_{k}") for k in STOCH_BLOCKS]).alias("stoch_hi"),
+        _sum([F.greatest(d, F.lit(0.0)) for d in diffs]).alias("rsi_gain"),
+        _sum([F.abs(d) for d in diffs]).alias("rsi_move"),
+    )
+    return means.select(
+        "*",
+        F.sqrt(_sum([(c - F.col("bb_mid")) * (c - F.col("bb_mid")) for c in bb]) / (len(bb) - 1))
+        .alias("bb_sd"),
+        F.sqrt(_sum([(c - F.col("cci_mean")) * (c - F.col("cci_mean")) for c in cc]) / (len(cc) - 1))
+        .alias("cci_sd"),
+    )
 
 
 # ---------------------------------------------------------------- expressions
@@ -120,12 +173,12 @@ def horizon_blocks(chunked: DataFrame, a: int, chunk_size: int = DEFAULT_CHUNK_B
 
 def block_stats_cols(a: int) -> list[Column]:
     return [
-        F.col("block_high").cast(DEC_SQL).alias("block_high"),
-        F.col("block_low").cast(DEC_SQL).alias("block_low"),
-        F.col("block_open").cast(DEC_SQL).alias("block_open"),
-        F.col("block_close").cast(DEC_SQL).alias("block_close"),
-        F.col("s0_volume").cast(DEC_SQL).alias("block_volume"),
-        F.col("s0_trades").cast("long").alias("block_trades"),
+        F.col("dec_high").cast(DEC_SQL).alias("block_high"),
+        F.col("dec_low").cast(DEC_SQL).alias("block_low"),
+        F.col("dec_open").cast(DEC_SQL).alias("block_open"),
+        F.col("dec_close").cast(DEC_SQL).alias("block_close"),
+        F.col("dec_volume").cast(DEC_SQL).alias("block_volume"),
+        F.col("dec_trades").cast("long").alias("block_trades"),
         (F.col("s0_tbav").cast("double") / a).alias("block_tbav"),
     ]
 
@@ -167,33 +220,23 @@ def ma_oscillator_cols(a: int) -> list[Column]:
 
 
 def rsi_col(a: int) -> Column:
-    # Block-mean differences from exact block sums; the 1/a factor cancels.
-    diffs = [(F.col(f"s_{k}") - F.col(f"s_{k + 1}")).cast("double") for k in RSI_BLOCKS]
-    gains = reduce(lambda x, y: x + y, [F.greatest(d, F.lit(0.0)) for d in diffs])
-    moves = reduce(lambda x, y: x + y, [F.abs(d) for d in diffs])
-    return (F.lit(100.0) * F.try_divide(gains, moves)).alias("rsi")
+    # Block-mean differences come from exact block sums; the 1/a factor cancels.
+    return (F.lit(100.0) * F.try_divide(F.col("rsi_gain"), F.col("rsi_move"))).alias("rsi")
 
 
 def typical_price_cols(a: int) -> list[Column]:
     return [F.col(f"tp_{k}").alias(f"tp_{k}") for k in range(0, 21)]
 
 
-def _mean_sd(cols: list[Column]) -> tuple[Column, Column]:
-    n = len(cols)
-    mean = reduce(lambda x, y: x + y, cols) / n
-    var = reduce(lambda x, y: x + y, [(c - mean) * (c - mean) for c in cols]) / (n - 1)
-    return mean, F.sqrt(var)
-
-
 def bollinger_band_cols(a: int) -> list[Column]:
-    mid, sd = _mean_sd([F.col(f"tp_{k}") for k in BB_BLOCKS])
+    mid, sd = F.col("bb_mid"), F.col("bb_sd")
     return [mid.alias("bb_mid"), (mid + 2 * sd).alias("bb_up"), (mid - 2 * sd).alias("bb_lo")]
 
 
 def bollinger_feature_cols(a: int) -> list[Column]:
-    mid, sd = _mean_sd([F.col(f"tp_{k}") for k in BB_BLOCKS])
+    mid, sd = F.col("bb_mid"), F.col("bb_sd")
     up, lo = mid + 2 * sd, mid - 2 * sd
-    close = F.col("block_close").cast("double")
+    close = F.col("block_close")
     return [
         ratio(F.abs(lo - up), mid).alias("bb_band_range"),
         ratio(F.abs(up - close), close).alias("bb_up_mdev"),
@@ -202,18 +245,16 @@ def bollinger_feature_cols(a: int) -> list[Column]:
 
 
 def cci_col(a: int) -> Column:
-    ref = [F.col(f"tp_{k}") for k in CCI_BLOCKS]
-    mean, sd = _mean_sd(ref)
-    flat = F.greatest(*ref) == F.least(*ref)
-    value = F.try_divide(F.col("tp_2") - mean, F.lit(CCI_SCALE) * sd)
+    # A flat reference window (all typical prices equal) has no spread: null.
+    flat = F.col("cci_max") == F.col("cci_min")
+    value = F.try_divide(F.col("tp_2") - F.col("cci_mean"), F.lit(CCI_SCALE) * F.col("cci_sd"))
     return F.when(flat, F.lit(None).cast("double")).otherwise(value).alias("cci")
 
 
 def stochastic_col(a: int) -> Column:
-    lo = F.least(*[F.col(f"minc_{k}") for k in STOCH_BLOCKS])
-    hi = F.greatest(*[F.col(f"maxc_{k}") for k in STOCH_BLOCKS])
-    m0 = F.col("s_0").cast("double") / a
-    return ratio(m0 - lo.cast("double"), hi - lo).alias("stoch")
+    lo, hi = F.col("stoch_lo"), F.col("stoch_hi")
+    m0 = F.col("s_0").cast("double") / (a * 1e8)
+    return ratio(m0 - lo, hi - lo).alias("stoch")
 
 
 def aroon_cols(a: int) -> list[Column]:
@@ -226,7 +267,7 @@ def aroon_cols(a: int) -> list[Column]:
     first = AROON_BLOCKS[0]
     up = F.lit(100.0) * (AROON_PERIOD - (ku - first)) / AROON_PERIOD
     down = F.lit(100.0) * (AROON_PERIOD - (kd - first)) / AROON_PERIOD
-    all_high = bottom["s"] >= F.lit(AROON_MIN_START * a)
+    all_high = bottom["s"] >= F.lit(AROON_MIN_START * a * 10 ** 8)
     down = F.when(all_high, F.lit(AROON_MIN_START_VALUE)).otherwise(down)
     return [up.cast("double").alias("aroon_up"), down.cast("double").alias("aroon_down")]
 

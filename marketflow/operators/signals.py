@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from marketflow.operators.scans import running_sum, time_bucket
 from marketflow.schemas import CONFIG_PARAMS
+from marketflow.session import cpu_partitions
 
 # Above this many configurations the signal cross product is planned as a
 # shuffle instead of a broadcast nested-loop join.
@@ -117,7 +118,8 @@ def lot_exits(signals: DataFrame) -> DataFrame:
     """For each BUY (a lot), its exit bar and type, or nulls while the lot stays open."""
     narrow = signals.select("config_id", "coin", "idx", F.col("price").cast("double").alias("price"),
                             "signal", "min_profit", "max_loss")
-    exits = narrow.groupBy("config_id", "coin").applyInPandas(_exit_search(), schema=_EXIT_SCHEMA)
+    exits = (narrow.repartition(cpu_partitions(signals.sparkSession), "config_id", "coin")
+             .groupBy("config_id", "coin").applyInPandas(_exit_search(), schema=_EXIT_SCHEMA))
     bars = signals.select("config_id", "coin", "idx", "open_time", "price")
     entry = bars.select("config_id", "coin", F.col("idx").alias("entry_idx"),
                         F.col("open_time").alias("entry_time"), F.col("price").alias("entry_price"))

@@ -52,3 +52,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/marketflow/{job}/{uuid.uuid4().hex}"
+
+
+def cpu_partitions(spark: SparkSession) -> int:
+    """Partition count for CPU-heavy, byte-light shuffles (windows, grouped pandas).
+
+    An explicit count keeps adaptive execution from coalescing such a shuffle
+    into a few tasks just because its bytes are small.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
