@@ -21,8 +21,9 @@ def spark():
     session = build_session("local[8]", "marketflow-tests", extra)
     # Tests run without a cluster: give the session a checkpoint folder only
     # when none is configured.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
