@@ -228,7 +228,8 @@ def history_export(spark, data_dir, coin="*", start=None, end=None,
     lo = epoch_s_to_ts(F.lit(start)) if start is not None else None
     hi = epoch_s_to_ts(F.lit(end)) if end is not None else None
     rows = S.time_slice(labels, coin, lo, hi, order=False)
-    body = F.struct(iso_utc(F.col("open_time")).alias("open_time"), "coin", "close_value",
+    body = F.struct(iso_utc(F.col("open_time")).alias("open_time"), "coin",
+                    F.col("close_value").cast("double").alias("close_value"),
                     *[f"pred_{a}" for a in HORIZONS])
     out = rows.select("coin", "idx", "open_time",
                       F.to_json(body, {"ignoreNullFields": "false"}).alias("record"))
