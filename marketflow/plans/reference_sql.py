@@ -21,11 +21,12 @@ _FAR_FUTURE = "TIMESTAMP '2099-01-01 00:00:00'"
 _CANDLE_VALUES = ("open_value, high, low, close_value, volume, quote_asset_volume, trades, "
                   "taker_buy_base_asset_volume, taker_buy_quote_asset_volume")
 
-# First landing of every (coin, open_time) wins.
+# First landing of every (coin, open_time) wins; equal landing times fall to the smallest values.
 _LANDED = f"""
 landed AS (
   SELECT coin, CAST(open_time AS TIMESTAMP) AS open_time, {_CANDLE_VALUES}
-  FROM (SELECT *, row_number() OVER (PARTITION BY coin, open_time ORDER BY ingested_at) AS landing
+  FROM (SELECT *, row_number() OVER (PARTITION BY coin, open_time
+                                     ORDER BY ingested_at, {_CANDLE_VALUES}) AS landing
         FROM minute_candles)
   WHERE landing = 1)"""
 

@@ -22,12 +22,14 @@ def landed_candles(minute_candles: DataFrame) -> DataFrame:
     """One row per (coin, open_time) from everything landed; the first landing wins.
 
     A key may land several times (re-fetches, corrections).  The row with the
-    earliest ``ingested_at`` is kept whatever its values; rows equal in key and
-    ``ingested_at`` are copies.  ``min_by`` is a partial aggregate, so each
-    task keeps only its own earliest landing per key before the shuffle.
+    earliest ``ingested_at`` is kept whatever its values.  Rows equal in key and
+    ``ingested_at`` should be copies; if they are not, the smallest values win,
+    so the choice never depends on partitioning.  ``min`` over a struct is a
+    partial aggregate, so each task keeps only its own earliest landing per key
+    before the shuffle.
     """
     values = [c for c in CANDLE_COLUMNS if c not in ("coin", "open_time")]
-    first = F.min_by(F.struct(*values), F.col("ingested_at")).alias("v")
+    first = F.min(F.struct(F.col("ingested_at"), *values)).alias("v")
     return (minute_candles
             .groupBy("coin", "open_time")
             .agg(first)
