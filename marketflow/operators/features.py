@@ -12,7 +12,7 @@ KEYS = ["coin", "aggregation", "idx"]
 
 
 def block_stats(bars: DataFrame, horizons=HORIZONS, chunk_size=ind.DEFAULT_CHUNK_BARS) -> DataFrame:
-    return ind.per_horizon(bars, ind.block_stats_cols, horizons, chunk_size)
+    return ind.per_horizon(bars, ind.block_stats_cols, horizons, chunk_size, exact=True)
 
 
 def price_swings(bars: DataFrame, horizons=HORIZONS, chunk_size=ind.DEFAULT_CHUNK_BARS) -> DataFrame:
@@ -37,7 +37,7 @@ def rsi(bars: DataFrame, horizons=HORIZONS, chunk_size=ind.DEFAULT_CHUNK_BARS) -
 
 
 def typical_prices(bars: DataFrame, horizons=HORIZONS, chunk_size=ind.DEFAULT_CHUNK_BARS) -> DataFrame:
-    return ind.per_horizon(bars, ind.typical_price_cols, horizons, chunk_size)
+    return ind.per_horizon(bars, ind.typical_price_cols, horizons, chunk_size, typical=True)
 
 
 def bollinger_bands(bars: DataFrame, horizons=HORIZONS, chunk_size=ind.DEFAULT_CHUNK_BARS) -> DataFrame:

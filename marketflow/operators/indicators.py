@@ -70,25 +70,41 @@ def _lag(col: str, n: int, w) -> Column:
 
 
 def horizon_blocks(chunked: DataFrame, a: int, chunk_size: int = DEFAULT_CHUNK_BARS,
-                   labelled: bool = True) -> DataFrame:
+                   labelled: bool = True, exact: bool = False, typical: bool = False) -> DataFrame:
     """All block statistics of horizon ``a`` for the rows a feature table keeps.
 
     Kept rows: bars owned by their chunk with ``idx >= 100a`` and, when
     ``labelled``, a bar ``a`` steps ahead (i.e. ``idx <= N-a-1``).
 
+    Block-0 statistics come from frames over the bar order ``w``.  Earlier
+    blocks come from the stride window ``ws`` over ``(coin, chunk, idx % a)``:
+    block k of row ``i`` is block 0 of row ``i - k*a``, which is ``k`` rows
+    back in ``ws``, so "blocks p..q" is the frame ``rowsBetween(-q, -p)``.  The
+    chunked bars are already clustered by ``(coin, chunk)``, which satisfies
+    ``ws`` without another shuffle.
+
     Prices enter the windows as doubles (every decimal(24,8) price with up to
     15 significant digits maps to a distinct double) and block close sums as
-    exact integers in units of 1e-8, so window arithmetic stays on primitive
-    types inside generated code.  Exact decimal block statistics are computed
-    only for queries that select them.
+    exact integers in units of 1e-8, so block means compare exactly.
+    ``exact`` adds the decimal block statistics and ``typical`` the typical
+    price of each of blocks 1..20, for the queries that return them.
     """
     w = Window.partitionBy("coin", "chunk").orderBy("idx")
+    ws = Window.partitionBy("coin", "chunk", F.col("idx") % F.lit(a)).orderBy("idx")
     block = w.rowsBetween(-a, -1)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     dbl = {c: F.col(c).cast("double") for c in ("open_value", "close_value", "high", "low")}
     close_units = (F.col("close_value") * F.lit(10 ** 8)).cast("long")
 
     # Layer 1: block-0 extremes and sums, edge prices, running (exclusive) prefix sums.
+    exact_cols = [
+        F.max("high").over(block).alias("dec_high"),
+        F.min("low").over(block).alias("dec_low"),
+        F.lag("open_value", a).over(w).alias("dec_open"),
+        F.lag("close_value", 1).over(w).alias("dec_close"),
+        F.sum("volume").over(block).alias("dec_volume"),
+        F.sum("trades").over(block).alias("dec_trades"),
+    ] if exact else []
     layer1 = chunked.select(
         "coin", "chunk", "idx", "open_time", "close_value",
         F.max(dbl["high"]).over(block).alias("block_high"),
@@ -98,74 +114,60 @@ def horizon_blocks(chunked: DataFrame, a: int, chunk_size: int = DEFAULT_CHUNK_B
         F.lag(dbl["open_value"], a).over(w).alias("block_open"),
         F.lag(dbl["close_value"], 1).over(w).alias("block_close"),
         F.lead(dbl["close_value"], a).over(w).alias("future_close"),
-        F.sum(close_units).over(block).alias("s0_close"),
+        F.sum(close_units).over(block).alias("s_0"),
         *[F.sum(F.col(src).cast("double")).over(block).alias(f"s0_{name}")
           for name, src in _SUMMED.items() if name != "close"],
         *[F.coalesce(F.sum(F.col(src).cast("double")).over(before), F.lit(0.0)).alias(f"p_{name}")
           for name, src in _SUMMED.items()],
-        # Exact decimal block statistics, kept only where a query returns them.
-        F.max("high").over(block).alias("dec_high"),
-        F.min("low").over(block).alias("dec_low"),
-        F.lag("open_value", a).over(w).alias("dec_open"),
-        F.lag("close_value", 1).over(w).alias("dec_close"),
-        F.sum("volume").over(block).alias("dec_volume"),
-        F.sum("trades").over(block).alias("dec_trades"),
+        *exact_cols,
     )
 
-    # Layer 2: moving sums as differences of prefix sums; block-0 typical price.
+    # Layer 2: moving sums as differences of prefix sums; block-0 typical price;
+    # the change of block mean from the block before (in sum units, the 1/a cancels in RSI).
     ma_sums = [(F.col(f"p_{n}") - _lag(f"p_{n}", size * a, w)).alias(f"ma_sum_{n}_{size}")
                for n in _SUMMED for size in MA_SIZES]
-    layer2 = layer1.select("*", *ma_sums)
-    layer2 = layer2.withColumn(
-        "tp_0", (F.col("s0_close").cast("double") / (a * 1e8) + F.col("block_high")
-                 + F.col("block_low")) / 3.0)
-
-    # Layer 3: earlier blocks are lags of block 0 by k*a rows.
-    lags = ([_lag("s0_close", k * a, w).alias(f"s_{k}") for k in range(1, 21)]
-            + [_lag("tp_0", k * a, w).alias(f"tp_{k}") for k in range(1, 21)]
-            + [_lag("block_min_close", k * a, w).alias(f"minc_{k}") for k in STOCH_BLOCKS]
-            + [_lag("block_max_close", k * a, w).alias(f"maxc_{k}") for k in STOCH_BLOCKS])
-    layer3 = layer2.select("*", *lags).withColumnRenamed("s0_close", "s_0")
+    tp0 = ((F.col("s_0").cast("double") / (a * 1e8) + F.col("block_high") + F.col("block_low"))
+           / 3.0).alias("tp_0")
+    step = (F.col("s_0") - F.lag("s_0", 1).over(ws)).cast("double").alias("d_0")
+    layer2 = layer1.select("*", *ma_sums, tp0, step)
+
+    # Layer 3: summaries over earlier blocks as frames of the stride window.
+    def blocks(first: int, last: int):
+        return ws.rowsBetween(-last, -first)
+
+    rsi_frame = blocks(RSI_BLOCKS[0], RSI_BLOCKS[-1])
+    bb_frame = blocks(BB_BLOCKS[0], BB_BLOCKS[-1])
+    cci_frame = blocks(CCI_BLOCKS[0], CCI_BLOCKS[-1])
+    stoch_frame = blocks(STOCH_BLOCKS[0], STOCH_BLOCKS[-1])
+    aroon_frame = blocks(AROON_BLOCKS[0], AROON_BLOCKS[-1])
+    tp = F.col("tp_0")
+    summaries = [
+        F.sum(F.greatest(F.col("d_0"), F.lit(0.0))).over(rsi_frame).alias("rsi_gain"),
+        F.sum(F.abs(F.col("d_0"))).over(rsi_frame).alias("rsi_move"),
+        F.avg(tp).over(bb_frame).alias("bb_mid"),
+        F.stddev_samp(tp).over(bb_frame).alias("bb_sd"),
+        F.lag(tp, 2).over(ws).alias("tp_2"),
+        F.avg(tp).over(cci_frame).alias("cci_mean"),
+        F.stddev_samp(tp).over(cci_frame).alias("cci_sd"),
+        F.max(tp).over(cci_frame).alias("cci_max"),
+        F.min(tp).over(cci_frame).alias("cci_min"),
+        F.min("block_min_close").over(stoch_frame).alias("stoch_lo"),
+        F.max("block_max_close").over(stoch_frame).alias("stoch_hi"),
+        # Highest and lowest block mean of blocks 2..20; ties go to the oldest block.
+        F.max(F.struct(F.col("s_0").alias("s"), (-F.col("idx")).alias("neg_idx")))
+        .over(aroon_frame).alias("aroon_top"),
+        F.min(F.struct(F.col("s_0").alias("s"), F.col("idx").alias("idx")))
+        .over(aroon_frame).alias("aroon_bottom"),
+    ]
+    if typical:
+        summaries += [F.lag(tp, k).over(ws).alias(f"tp_{k}") for k in range(1, 21) if k != 2]
+    layer3 = layer2.select("*", *summaries)
 
     owned = F.floor(F.col("idx") / F.lit(int(chunk_size))) == F.col("chunk")
     keep = owned & (F.col("idx") >= F.lit(max(MA_SIZES) * a))
     if labelled:
         keep = keep & F.col("future_close").isNotNull()
-    kept = layer3.where(keep).withColumn("aggregation", F.lit(a).cast("int"))
-    return _block_summaries(kept)
-
-
-def _sum(cols: list[Column]) -> Column:
-    return reduce(lambda x, y: x + y, cols)
-
-
-def _block_summaries(df: DataFrame) -> DataFrame:
-    """Means, spreads and extremes over block lags, as named columns.
-
-    Staging them in their own projections keeps each generated expression
-    small: the deviation sums reference the mean column instead of repeating
-    its formula, so generated methods stay within the JIT size limit.
-    """
-    bb = [F.col(f"tp_{k}") for k in BB_BLOCKS]
-    cc = [F.col(f"tp_{k}") for k in CCI_BLOCKS]
-    diffs = [(F.col(f"s_{k}") - F.col(f"s_{k + 1}")).cast("double") for k in RSI_BLOCKS]
-    means = df.select(
-        "*",
-        (_sum(bb) / len(bb)).alias("bb_mid"),
-        (_sum(cc) / len(cc)).alias("cci_mean"),
-        F.greatest(*cc).alias("cci_max"), F.least(*cc).alias("cci_min"),
-        F.least(*[F.col(f"minc_{k}") for k in STOCH_BLOCKS]).alias("stoch_lo"),
-        F.greatest(*[F.col(f"maxc_{k}") for k in STOCH_BLOCKS]).alias("stoch_hi"),
-        _sum([F.greatest(d, F.lit(0.0)) for d in diffs]).alias("rsi_gain"),
-        _sum([F.abs(d) for d in diffs]).alias("rsi_move"),
-    )
-    return means.select(
-        "*",
-        F.sqrt(_sum([(c - F.col("bb_mid")) * (c - F.col("bb_mid")) for c in bb]) / (len(bb) - 1))
-        .alias("bb_sd"),
-        F.sqrt(_sum([(c - F.col("cci_mean")) * (c - F.col("cci_mean")) for c in cc]) / (len(cc) - 1))
-        .alias("cci_sd"),
-    )
+    return layer3.where(keep).withColumn("aggregation", F.lit(a).cast("int"))
 
 
 # ---------------------------------------------------------------- expressions
@@ -258,16 +260,14 @@ def stochastic_col(a: int) -> Column:
 
 
 def aroon_cols(a: int) -> list[Column]:
-    # Block means compare exactly through their decimal sums (all divided by a).
-    # Ties go to the oldest block, i.e. the largest k.
-    top = F.greatest(*[F.struct(F.col(f"s_{k}").alias("s"), F.lit(k).alias("k")) for k in AROON_BLOCKS])
-    bottom = F.least(*[F.struct(F.col(f"s_{k}").alias("s"), F.lit(-k).alias("k")) for k in AROON_BLOCKS])
-    ku = top["k"]
-    kd = -bottom["k"]
+    # Block means compare exactly through their integer block sums (all divided by a).
+    # The extreme's block number follows from its bar index: k = (i - idx) / a.
+    ku = (F.col("idx") + F.col("aroon_top.neg_idx")) / F.lit(a)
+    kd = (F.col("idx") - F.col("aroon_bottom.idx")) / F.lit(a)
     first = AROON_BLOCKS[0]
     up = F.lit(100.0) * (AROON_PERIOD - (ku - first)) / AROON_PERIOD
     down = F.lit(100.0) * (AROON_PERIOD - (kd - first)) / AROON_PERIOD
-    all_high = bottom["s"] >= F.lit(AROON_MIN_START * a * 10 ** 8)
+    all_high = F.col("aroon_bottom.s") >= F.lit(AROON_MIN_START * a * 10 ** 8)
     down = F.when(all_high, F.lit(AROON_MIN_START_VALUE)).otherwise(down)
     return [up.cast("double").alias("aroon_up"), down.cast("double").alias("aroon_down")]
 
@@ -302,12 +302,38 @@ _INDICATOR_ORDER = (
 )
 
 
+# Above this many coins the per-horizon coin filter is skipped rather than broadcast.
+MAX_BROADCAST_COINS = 1_000_000
+
+
+def _coins_reaching(bars: DataFrame, idx: int):
+    """Coins with a bar numbered ``idx`` or later, as a broadcast side; None when too many to ship.
+
+    ``bars`` may hold only a tail of each coin's bars (incremental runs), so the
+    test is on any later bar, not on bar ``idx`` itself.
+    """
+    live = bars.where(F.col("idx") >= F.lit(int(idx))).select("coin").distinct()
+    if live.count() > MAX_BROADCAST_COINS:
+        return None
+    return F.broadcast(live)
+
+
 def per_horizon(bars: DataFrame, columns, horizons=HORIZONS,
-                chunk_size: int = DEFAULT_CHUNK_BARS, labelled: bool = True) -> DataFrame:
-    """Union over horizons of ``(coin, aggregation, idx) + columns(a)`` rows."""
+                chunk_size: int = DEFAULT_CHUNK_BARS, labelled: bool = True,
+                exact: bool = False, typical: bool = False) -> DataFrame:
+    """Union over horizons of ``(coin, aggregation, idx) + columns(a)`` rows.
+
+    A coin has rows at horizon ``a`` only if it reaches bar ``100a`` (unlabelled)
+    or ``101a`` (labelled, the label bar ``a`` ahead of row ``100a``).  Coins
+    short of that are left out of the horizon's windows before they run; the
+    filter is a broadcast semi-join on one row per coin, so the chunked bars
+    keep their partitioning.
+    """
     chunked = chunk_bars(bars, horizons, chunk_size)
     parts = []
     for a in horizons:
-        blocks = horizon_blocks(chunked, a, chunk_size, labelled)
+        live = _coins_reaching(bars, (max(MA_SIZES) + (1 if labelled else 0)) * a)
+        source = chunked if live is None else chunked.join(live, "coin", "left_semi")
+        blocks = horizon_blocks(source, a, chunk_size, labelled, exact, typical)
         parts.append(blocks.select("coin", "aggregation", "idx", *columns(a)))
     return reduce(DataFrame.unionByName, parts)

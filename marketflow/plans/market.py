@@ -33,6 +33,12 @@ def bars_of(spark: SparkSession, data_dir: str, threshold=DEFAULT_THRESHOLD) ->
     return B.dollar_bars(clean_candles(spark, data_dir), threshold)
 
 
+def bars_table(spark: SparkSession, data_dir: str, root: str, threshold=DEFAULT_THRESHOLD) -> DataFrame:
+    """The bar table written once under ``root`` and read back, for jobs that read it repeatedly."""
+    return sinks.write_table(bars_of(spark, data_dir, threshold), f"{root}/bars",
+                             sort_by=["coin", "idx"])
+
+
 def default_cut(candles: DataFrame):
     """A cut time three quarters of the way through the candle history."""
     lo, hi = candles.agg(F.min("open_time"), F.max("open_time")).first()
@@ -140,8 +146,9 @@ def _count(spark, root):
 
 # ------------------------------------------------------------------ features
 
-def _features_of(spark, data_dir, threshold=DEFAULT_THRESHOLD, horizons=HORIZONS):
-    return FT.feature_table(bars_of(spark, data_dir, threshold), horizons)
+def _features_of(spark, data_dir, threshold=DEFAULT_THRESHOLD, horizons=HORIZONS, root=None):
+    root = root or run_dir(spark, "features")
+    return FT.feature_table(bars_table(spark, data_dir, root, threshold), horizons)
 
 
 def feature_table(spark, data_dir, threshold=DEFAULT_THRESHOLD, horizons=HORIZONS,
@@ -157,8 +164,9 @@ def feature_table(spark, data_dir, threshold=DEFAULT_THRESHOLD, horizons=HORIZON
 
 
 def _indicator(op):
-    def job(spark, data_dir, threshold=DEFAULT_THRESHOLD, horizons=HORIZONS) -> DataFrame:
-        return op(bars_of(spark, data_dir, threshold), horizons)
+    def job(spark, data_dir, threshold=DEFAULT_THRESHOLD, horizons=HORIZONS, store=None) -> DataFrame:
+        bars = bars_table(spark, data_dir, _store(spark, op.__name__, store), threshold)
+        return op(bars, horizons)
     job.__doc__ = op.__doc__
     return job
 
@@ -176,20 +184,31 @@ bollinger_features = _indicator(FT.bollinger_features)
 cci = _indicator(FT.cci)
 stochastic = _indicator(FT.stochastic)
 aroon = _indicator(FT.aroon)
-latest_features = _indicator(FT.latest_features)
+def latest_features(spark, data_dir, threshold=DEFAULT_THRESHOLD, horizons=HORIZONS,
+                    store=None) -> DataFrame:
+    """Unlabelled feature row of each coin's newest bar per horizon."""
+    bars = bars_table(spark, data_dir, _store(spark, "latest_features", store), threshold)
+    return FT.latest_features(bars, horizons)
 
 
-def _split_at_cut(spark, data_dir, cut, threshold, horizons):
+def _split_at_cut(spark, data_dir, cut, threshold, horizons, root):
+    """All bars (written once) and the feature table of the bars closed before ``cut``.
+
+    Bars depend only on earlier candles and the unfinished bar is never
+    emitted, so the bars of the candles before ``cut`` are exactly the bars
+    whose closing candle lies before it.
+    """
     candles = clean_candles(spark, data_dir)
     cut = cut if cut is not None else default_cut(candles)
-    bars_all = B.dollar_bars(candles, threshold)
-    bars_before = B.dollar_bars(candles.where(F.col("open_time") < F.lit(cut)), threshold)
+    bars_all = bars_table(spark, data_dir, root, threshold)
+    bars_before = bars_all.where(F.col("end_time") < F.lit(cut))
     return bars_all, FT.feature_table(bars_before, horizons)
 
 
 def feature_resume_points(spark, data_dir, cut=None, threshold=DEFAULT_THRESHOLD,
-                          horizons=HORIZONS) -> DataFrame:
-    bars_all, stored = _split_at_cut(spark, data_dir, cut, threshold, horizons)
+                          horizons=HORIZONS, store=None) -> DataFrame:
+    root = _store(spark, "feature_resume_points", store)
+    bars_all, stored = _split_at_cut(spark, data_dir, cut, threshold, horizons, root)
     return FT.feature_resume_points(bars_all, stored, horizons)
 
 
@@ -198,11 +217,11 @@ def extend_features(spark, data_dir, cut=None, threshold=DEFAULT_THRESHOLD,
     """Store features of bars before ``cut``; append rows for bars completed since."""
     root = _store(spark, "extend_features", store)
     table = f"{root}/features"
-    bars_all, stored_plan = _split_at_cut(spark, data_dir, cut, threshold, horizons)
+    bars, stored_plan = _split_at_cut(spark, data_dir, cut, threshold, horizons,
+                                      f"{root}/run-{_count(spark, root)}")
     if not sinks.table_exists(spark, table):
         sinks.write_table(stored_plan, table, sort_by=["coin", "aggregation", "idx"])
     stored = spark.read.parquet(table).select(*FEATURE_COLUMNS)
-    bars = sinks.write_table(bars_all, f"{root}/bars-{_count(spark, root)}", sort_by=["coin", "idx"])
     fresh = FT.extend_features(bars, stored, horizons)
     return sinks.append_new(fresh, table, ["coin", "aggregation", "idx"],
                             f"{root}/batch-{_count(spark, root)}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketflow.operators import features as FT
 from marketflow.operators import ledger as L
 from marketflow.operators import signals as SG
-from marketflow.plans.market import bars_of
+from marketflow.plans.market import bars_table
 from marketflow.schemas import CONFIG_PARAMS, DEFAULT_THRESHOLD, HORIZONS
 from marketflow.session import run_dir
 from marketflow.sources import sinks
@@ -37,7 +37,7 @@ def labels(spark: SparkSession, data_dir: str, root: str, threshold=DEFAULT_THRE
     """Realised-label matrix, written under ``root`` and read back."""
     path = f"{root}/labels"
     if not sinks.table_exists(spark, path):
-        matrix = FT.label_matrix(FT.feature_table(bars_of(spark, data_dir, threshold), HORIZONS))
+        matrix = FT.label_matrix(FT.feature_table(bars_table(spark, data_dir, root, threshold), HORIZONS))
         sinks.write_table(matrix, path, sort_by=["coin", "idx"])
     return spark.read.parquet(path)
 
