@@ -698,3 +698,56 @@ SELECT CAST(row_number() OVER (ORDER BY s.net_worth DESC, s.config_id) AS INTEGE
        s.config_id, s.net_worth, r.buy_thr, r.sell_thr, r.min_profit, r.max_loss, r.position_sizing
 FROM sweep s JOIN rule_configs r ON r.config_id = s.config_id
 ORDER BY rank LIMIT 2"""
+
+
+# ---------------------------------------------------------------- ingest
+
+# Exchange responses: a body must parse as a JSON array; each element is a
+# positional kline row that needs at least 11 fields, none of the used ones
+# null or unreadable.  The earliest fetch (then the lowest page_id) of a key
+# wins, and keys already in the candle store are skipped.
+INGEST_KLINE_PAGES_SQL = f"""
+WITH {_LANDED},
+bodies AS (
+  SELECT page_id, coin, CAST(fetched_at AS TIMESTAMP) AS fetched_at, TRY_CAST(body AS JSON) AS j
+  FROM kline_pages),
+elements AS (
+  SELECT page_id, coin, fetched_at, unnest(json_extract(j, '$[*]')) AS r
+  FROM bodies WHERE json_type(j) = 'ARRAY'),
+fields AS (
+  SELECT page_id, coin, fetched_at, json_array_length(r) AS n,
+         json_extract_string(r, '$[0]') AS f0, json_extract_string(r, '$[1]') AS f1,
+         json_extract_string(r, '$[2]') AS f2, json_extract_string(r, '$[3]') AS f3,
+         json_extract_string(r, '$[4]') AS f4, json_extract_string(r, '$[5]') AS f5,
+         json_extract_string(r, '$[7]') AS f7, json_extract_string(r, '$[8]') AS f8,
+         json_extract_string(r, '$[9]') AS f9, json_extract_string(r, '$[10]') AS f10
+  FROM elements),
+typed AS (
+  SELECT page_id, coin, fetched_at, n,
+         make_timestamp(TRY_CAST(f0 AS BIGINT) * 1000) AS open_time,
+         TRY_CAST(f1 AS DECIMAL(24,8)) AS open_value, TRY_CAST(f2 AS DECIMAL(24,8)) AS high,
+         TRY_CAST(f3 AS DECIMAL(24,8)) AS low, TRY_CAST(f4 AS DECIMAL(24,8)) AS close_value,
+         TRY_CAST(f5 AS DECIMAL(24,8)) AS volume, TRY_CAST(f7 AS DECIMAL(24,8)) AS quote_asset_volume,
+         TRY_CAST(f8 AS BIGINT) AS trades, TRY_CAST(f9 AS DECIMAL(24,8)) AS taker_buy_base_asset_volume,
+         TRY_CAST(f10 AS DECIMAL(24,8)) AS taker_buy_quote_asset_volume
+  FROM fields),
+accepted AS (
+  SELECT * FROM typed
+  WHERE n >= 11 AND open_time IS NOT NULL AND open_value IS NOT NULL AND high IS NOT NULL
+    AND low IS NOT NULL AND close_value IS NOT NULL AND volume IS NOT NULL
+    AND quote_asset_volume IS NOT NULL AND trades IS NOT NULL
+    AND taker_buy_base_asset_volume IS NOT NULL AND taker_buy_quote_asset_volume IS NOT NULL),
+first_fetch AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY coin, open_time ORDER BY fetched_at, page_id) AS rank
+    FROM accepted)
+  WHERE rank = 1)
+SELECT f.coin, f.open_time, {", ".join("f." + c.strip() for c in _CANDLE_VALUES.split(","))}
+FROM first_fetch f
+WHERE NOT EXISTS (SELECT 1 FROM landed l WHERE l.coin = f.coin AND l.open_time = f.open_time)"""
+
+# Streams: once all input is processed, each stream's table equals its batch job.
+STREAM_CANDLES_SQL = INGEST_KLINE_PAGES_SQL
+STREAM_TICK_CANDLES_SQL = CANDLES_FROM_TICKS_SQL
+STREAM_BARS_SQL = DOLLAR_BARS_SQL
+STREAM_FEATURES_SQL = FEATURE_TABLE_SQL

@@ -22,6 +22,7 @@ duckdb = pytest.importorskip("duckdb")
 CASES = [
     (market.landed_candles, ref.LANDED_CANDLES_SQL, ["coin", "open_time"]),
     (market.candles_from_ticks, ref.CANDLES_FROM_TICKS_SQL, ["coin", "open_time"]),
+    (market.ingest_kline_pages, ref.INGEST_KLINE_PAGES_SQL, ["coin", "open_time"]),
     (market.dollar_bars, ref.DOLLAR_BARS_SQL, ["coin", "idx"]),
     (market.dollar_bars_disjoint, ref.DOLLAR_BARS_DISJOINT_SQL, ["coin", "idx"]),
     (market.bar_assignment, ref.BAR_ASSIGNMENT_SQL, ["coin", "open_time"]),
