@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from marketflow.schemas import BAR_SCHEMA, CANDLE_SCHEMA, DEFAULT_THRESHOLD, FEATURE_SCHEMA, HORIZONS
 from marketflow.session import run_dir
 from marketflow.sources.tables import candles as clean_candles
-from marketflow.sources.tables import read_table
 from marketflow.streaming import pipeline as P
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
     """A landed table read as a file stream: the table's files in ``data_dir``."""
-    schema = read_table(spark, data_dir, name).schema
+    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet").schema
     return (spark.readStream.schema(schema)
             .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", max_files)
