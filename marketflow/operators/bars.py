@@ -9,29 +9,38 @@ bar's running total.  ``share_boundary=False`` starts the next bar after it.
 The unfinished last bar is never emitted.
 
 Where each bar ends depends on where the previous one ended, so no window
-function expresses it.  The boundary scan is the only Python step: a grouped
-pandas function over three narrow columns per candle (coin, minute, notional
-as exact integer units).  Everything else (join back to the candles, OHLCV
-roll-up) stays in Catalyst.  One coin has at most one candle per minute, so a
-scan group is bounded by the length of the history (525,600 rows a year), not
-by data volume.
+function expresses it.  The boundary scan is the only Python step: grouped
+pandas functions over three narrow columns per candle (coin, minute, notional
+as exact integer units), run per coin and day (see ``bar_scan``), so a coin
+with a long history spreads over many tasks.  Everything else (join back to
+the candles, OHLCV roll-up) stays in Catalyst.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketflow.operators import bar_scan as scan
 from marketflow.schemas import BAR_COLUMNS, DEC_SQL, DEFAULT_THRESHOLD
 from marketflow.session import cpu_partitions
 
+# The scan functions travel to Python workers by value with the grouped
+# functions, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(scan)
+
 # Notional is scanned as integers in units of 1e-8, the scale of decimal(24,8),
 # so the strict comparison with the threshold is exact.
 UNITS = 10 ** 8
 
+# Candles are scanned in chunks of this many minutes per coin (one day), so no
+# task holds more than a day of one coin, however long its history.
+DEFAULT_CHUNK_MINUTES = 1440
+
 _SCAN_SCHEMA = T.StructType([
     T.StructField("coin", T.StringType()),
     T.StructField("t_us", T.LongType()),
@@ -40,51 +49,99 @@ _SCAN_SCHEMA = T.StructType([
     T.StructField("running_units", T.LongType()),
 ])
 
+_SUMMARY_SCHEMA = T.StructType([
+    T.StructField("coin", T.StringType()),
+    T.StructField("chunk", T.LongType()),
+    T.StructField("lo", T.ArrayType(T.LongType())),
+    T.StructField("hi", T.ArrayType(T.LongType())),
+    T.StructField("count", T.ArrayType(T.LongType())),
+    T.StructField("end", T.ArrayType(T.LongType())),
+    T.StructField("passthrough", T.ArrayType(T.BooleanType())),
+])
+
+_START_SCHEMA = T.StructType([
+    T.StructField("coin", T.StringType()),
+    T.StructField("chunk", T.LongType()),
+    T.StructField("start_units", T.LongType()),
+    T.StructField("bar_offset", T.LongType()),
+])
+
 
-def _boundary_scan(threshold_units: int, newest_first: bool):
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
+def _summarise_chunks(threshold_units: int, newest_first: bool):
+    """Grouped function: one summary row per (coin, chunk)."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("t_us", ascending=not newest_first, kind="stable")
-        units = pdf["units"].to_numpy(dtype=np.int64)
-        n = len(units)
-        bar_idx = np.empty(n, dtype=np.int64)
-        closes = np.zeros(n, dtype=bool)
-        running = np.empty(n, dtype=np.int64)
-        total = 0
-        idx = 0
-        for i, u in enumerate(units.tolist()):
-            total += u
-            running[i] = total
-            bar_idx[i] = idx
-            if total > threshold_units:
-                closes[i] = True
-                idx += 1
-                total = 0
+        summary = scan.summarise(pdf["units"].to_numpy(dtype=np.int64), threshold_units)
+        return pd.DataFrame({"coin": [pdf["coin"].iloc[0]], "chunk": [int(pdf["chunk"].iloc[0])],
+                             **{k: [v] for k, v in summary.items()}})
+    return run
+
+
+def _resolve_starts(newest_first: bool):
+    """Grouped function over one coin's chunk summaries (one small row per chunk)."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("chunk", ascending=not newest_first, kind="stable")
+        rows = [{k: pdf[k].iloc[i] for k in ("lo", "hi", "count", "end", "passthrough")}
+                for i in range(len(pdf))]
+        starts = scan.resolve(rows)
+        return pd.DataFrame({
+            "coin": pdf["coin"].to_numpy(),
+            "chunk": pdf["chunk"].to_numpy(dtype=np.int64),
+            "start_units": np.array([s for s, _ in starts], dtype=np.int64),
+            "bar_offset": np.array([o for _, o in starts], dtype=np.int64),
+        })
+    return run
+
+
+def _scan_chunks(threshold_units: int, newest_first: bool):
+    """Grouped function: the bar walk of one (coin, chunk) from its resolved start."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("t_us", ascending=not newest_first, kind="stable")
+        start = int(pdf["start_units"].iloc[0])
+        offset = int(pdf["bar_offset"].iloc[0])
+        bar, closes, running, _ = scan.walk(pdf["units"].to_numpy(dtype=np.int64),
+                                            threshold_units, start)
         return pd.DataFrame({
             "coin": pdf["coin"].to_numpy(),
             "t_us": pdf["t_us"].to_numpy(dtype=np.int64),
-            "bar_idx": bar_idx,
+            "bar_idx": bar + offset,
             "closes": closes,
             "running_units": running,
         })
-    return scan
+    return run
 
 
 def bar_assignment(candles: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                   newest_first: bool = False) -> DataFrame:
+                   newest_first: bool = False,
+                   chunk_minutes: int = DEFAULT_CHUNK_MINUTES) -> DataFrame:
     """Per candle: the bar it closes or falls into, whether it closes it, and the running total.
 
     ``running_total`` is the total after adding this candle, before any reset.
     A closing candle also opens bar ``bar_idx + 1`` when boundaries are shared.
     Candles after the last closing candle carry the idx of the unfinished bar.
+
+    Each coin's candles are cut into chunks of ``chunk_minutes``.  Three passes
+    keep every group small: chunks are summarised in parallel as functions of
+    their starting total, each coin's summaries (one row per chunk) are chained
+    to give every chunk its starting total and bar offset, and each chunk is
+    then walked from that start.  Only three narrow columns per candle enter
+    Python; the roll-up into bars stays in Catalyst.
     """
     threshold_units = int(round(float(threshold) * UNITS))
+    chunk_us = int(chunk_minutes) * 60 * 1_000_000
+    t_us = F.unix_micros("open_time")
     narrow = candles.select(
         "coin",
-        F.unix_micros("open_time").alias("t_us"),
+        t_us.alias("t_us"),
         (F.col("quote_asset_volume").cast(DEC_SQL) * F.lit(UNITS)).cast("long").alias("units"),
-    )
-    scanned = narrow.repartition(cpu_partitions(candles.sparkSession), "coin").groupBy("coin").applyInPandas(
-        _boundary_scan(threshold_units, newest_first), schema=_SCAN_SCHEMA)
+        F.floor(t_us / F.lit(chunk_us)).cast("long").alias("chunk"),
+    ).repartition(cpu_partitions(candles.sparkSession), "coin", "chunk")
+    summaries = narrow.groupBy("coin", "chunk").applyInPandas(
+        _summarise_chunks(threshold_units, newest_first), schema=_SUMMARY_SCHEMA)
+    starts = summaries.groupBy("coin").applyInPandas(
+        _resolve_starts(newest_first), schema=_START_SCHEMA)
+    scanned = narrow.join(starts, ["coin", "chunk"]).groupBy("coin", "chunk").applyInPandas(
+        _scan_chunks(threshold_units, newest_first), schema=_SCAN_SCHEMA)
     return scanned.select(
         "coin",
         F.timestamp_micros("t_us").alias("open_time"),
