@@ -2,7 +2,8 @@
 
 Each ``*_SQL`` constant is one DuckDB query over the landed tables, registered
 as views under their own names (``minute_candles``, ``wallet_fills``, ...),
-with the job's default parameters.  The queries are written independently of
+with the job's default parameters.  Stored times are read as UTC wall-clock
+times whatever the session's time zone.  The queries are written independently of
 the Spark jobs: dollar bars come from a recursive walk over each coin's
 candles, indicators from explicit block self-joins rather than window-frame
 arithmetic, and lot exits from a plain range join.  The tests compare every
@@ -24,7 +25,7 @@ _CANDLE_VALUES = ("open_value, high, low, close_value, volume, quote_asset_volum
 # First landing of every (coin, open_time) wins; equal landing times fall to the smallest values.
 _LANDED = f"""
 landed AS (
-  SELECT coin, CAST(open_time AS TIMESTAMP) AS open_time, {_CANDLE_VALUES}
+  SELECT coin, timezone('UTC', open_time) AS open_time, {_CANDLE_VALUES}
   FROM (SELECT *, row_number() OVER (PARTITION BY coin, open_time
                                      ORDER BY ingested_at, {_CANDLE_VALUES}) AS landing
         FROM minute_candles)
@@ -140,7 +141,7 @@ FROM symbols s LEFT JOIN lastc c ON c.coin = s.coin LEFT JOIN lastb b ON b.coin
 # ``now`` defaults to the latest landing time of any candle.
 PENDING_RANGES_SQL = f"""
 WITH {_LANDED},
-now AS (SELECT CAST(max(ingested_at) AS TIMESTAMP) AS t FROM minute_candles),
+now AS (SELECT timezone('UTC', max(ingested_at)) AS t FROM minute_candles),
 lastc AS (SELECT coin, max(open_time) AS last_open_time FROM landed GROUP BY coin)
 SELECT s.coin,
        coalesce(c.last_open_time - INTERVAL 1 MINUTE, {_HISTORY_START}) AS range_start,
@@ -149,7 +150,7 @@ FROM symbols s CROSS JOIN now LEFT JOIN lastc c ON c.coin = s.coin"""
 
 BACKFILL_PAGES_SQL = f"""
 WITH RECURSIVE {_LANDED},
-now AS (SELECT CAST(max(ingested_at) AS TIMESTAMP) AS t FROM minute_candles),
+now AS (SELECT timezone('UTC', max(ingested_at)) AS t FROM minute_candles),
 lastc AS (SELECT coin, max(open_time) AS last_open_time FROM landed GROUP BY coin),
 ranges AS (
   SELECT s.coin,
@@ -193,7 +194,7 @@ CANDLES_FROM_TICKS_SQL = """
 WITH ticks AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trade_id) AS copy FROM trade_ticks)
   WHERE copy = 1),
-timed AS (SELECT *, date_trunc('minute', CAST(ts AS TIMESTAMP)) AS open_time,
+timed AS (SELECT *, date_trunc('minute', timezone('UTC', ts)) AS open_time,
                  price * qty AS notional, coalesce(taker_buy, FALSE) AS taker FROM ticks)
 SELECT coin, open_time,
        CAST(arg_min(price, (ts, trade_id)) AS DECIMAL(24,8)) AS open_value,
@@ -512,7 +513,7 @@ FROM labels"""
 # Accepted fills: one row per fill_id, side normalised, no null or negative qty.
 _FILLS = """
 fills AS (
-  SELECT fill_id, account, coin, CAST(ts AS TIMESTAMP) AS ts, seq, upper(trim(side)) AS side,
+  SELECT fill_id, account, coin, timezone('UTC', ts) AS ts, seq, upper(trim(side)) AS side,
          price, qty, lot_price
   FROM (SELECT *, row_number() OVER (PARTITION BY fill_id) AS copy FROM wallet_fills)
   WHERE copy = 1 AND upper(trim(side)) IN ('BUY', 'SELL') AND qty IS NOT NULL AND qty >= 0),
@@ -526,7 +527,7 @@ ledger AS (
 # Valid marks: no null or negative price, exact repeats once.
 _MARKS = """
 marks AS (
-  SELECT DISTINCT coin, CAST(ts AS TIMESTAMP) AS ts, price FROM price_marks
+  SELECT DISTINCT coin, timezone('UTC', ts) AS ts, price FROM price_marks
   WHERE price IS NOT NULL AND price >= 0)"""
 
 CASH_LEDGER_SQL = f"""
@@ -562,7 +563,7 @@ FROM fills f JOIN latest l ON l.fill_id = f.fill_id"""
 # ``at`` defaults to the latest fill time in the table.
 NET_WORTH_SQL = f"""
 WITH {_FILLS}, {_MARKS},
-at_time AS (SELECT CAST(max(ts) AS TIMESTAMP) AS t FROM wallet_fills),
+at_time AS (SELECT timezone('UTC', max(ts)) AS t FROM wallet_fills),
 held AS (SELECT f.* FROM fills f, at_time WHERE f.ts <= at_time.t),
 {_OPEN_LOTS},
 cash AS (SELECT account, arg_max(cash, (ts, seq)) AS cash FROM ledger, at_time WHERE ts <= at_time.t
@@ -709,7 +710,7 @@ ORDER BY rank LIMIT 2"""
 INGEST_KLINE_PAGES_SQL = f"""
 WITH {_LANDED},
 bodies AS (
-  SELECT page_id, coin, CAST(fetched_at AS TIMESTAMP) AS fetched_at, TRY_CAST(body AS JSON) AS j
+  SELECT page_id, coin, timezone('UTC', fetched_at) AS fetched_at, TRY_CAST(body AS JSON) AS j
   FROM kline_pages),
 elements AS (
   SELECT page_id, coin, fetched_at, unnest(json_extract(j, '$[*]')) AS r
