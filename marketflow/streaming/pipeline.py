@@ -20,6 +20,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketflow.operators import features as FT
 from marketflow.operators.incremental import extend_bars
@@ -28,7 +29,7 @@ from marketflow.schemas import (BAR_SCHEMA, CANDLE_COLUMNS, CANDLE_SCHEMA, DEFAU
                                 FEATURE_SCHEMA, HORIZONS)
 from marketflow.sources import klines as K
 from marketflow.sources.tables import landed_candles
-from marketflow.streaming.tables import last_batch, read_before, write_batch
+from marketflow.streaming.tables import last_batch, read_batch, read_before, write_batch
 
 DEFAULT_ALLOWANCE = dt.timedelta(days=4)       # candle lateness covered by the bar stream
 DEFAULT_TICK_LATENESS = "7 hours"
@@ -82,23 +83,46 @@ def close_tick_candles(spark: SparkSession, ticks: DataFrame, table: str, waterm
 
 # ---------------------------------------------------------- bars, features
 
+_FIRST_SEEN_SCHEMA = T.StructType([T.StructField("coin", T.StringType()),
+                                    T.StructField("first_open_time", T.TimestampType())])
+
+
 def _land(spark, batch: DataFrame, landed: str, batch_id: int) -> None:
-    """Store the first landing of each new (coin, open_time)."""
+    """Store the first landing of each new (coin, open_time), and each coin's earliest new minute."""
     earlier = read_before(spark, landed, CANDLE_SCHEMA, batch_id).select("coin", "open_time")
     fresh = landed_candles(batch).join(earlier, ["coin", "open_time"], "left_anti")
     write_batch(fresh, landed, batch_id)
+    firsts = (read_batch(spark, landed, CANDLE_SCHEMA, batch_id)
+              .groupBy("coin").agg(F.min("open_time").alias("first_open_time")))
+    write_batch(firsts, f"{landed}_first_seen", batch_id)
+
+
+def _read_from(spark, landed: str, bars: DataFrame, batch_id: int) -> DataFrame:
+    """Landed candles up to ``batch_id`` from the earliest minute any coin still needs.
+
+    A coin with bars needs candles from its last closing candle on; a coin without
+    bars needs all of its candles, from its earliest landed minute.  The bound is one
+    timestamp, so the Parquet scan skips every older row group.
+    """
+    firsts = (read_before(spark, f"{landed}_first_seen", _FIRST_SEEN_SCHEMA, batch_id + 1)
+              .groupBy("coin").agg(F.min("first_open_time").alias("first_open_time")))
+    resume = bars.groupBy("coin").agg(F.max("end_time").alias("resume_at"))
+    bound = (firsts.join(resume, "coin", "left")
+             .agg(F.min(F.coalesce("resume_at", "first_open_time"))).first()[0])
+    candles = read_before(spark, landed, CANDLE_SCHEMA, batch_id + 1)
+    return candles if bound is None else candles.where(F.col("open_time") >= F.lit(bound))
 
 
 def bar_step(spark, landed: str, bars: str, batch_id: int, threshold, allowance) -> None:
     """Append bars closed by candles older than the watermark (all candles if allowance is None)."""
-    candles = read_before(spark, landed, CANDLE_SCHEMA, batch_id + 1)
+    stored = read_before(spark, bars, BAR_SCHEMA, batch_id)
+    candles = _read_from(spark, landed, stored, batch_id)
     if allowance is not None:
         newest = candles.agg(F.max("open_time")).first()[0]
         if newest is None:
             write_batch(spark.createDataFrame([], BAR_SCHEMA), bars, batch_id)
             return
         candles = candles.where(F.col("open_time") <= F.lit(newest - allowance))
-    stored = read_before(spark, bars, BAR_SCHEMA, batch_id)
     write_batch(extend_bars(stored, candles, threshold), bars, batch_id)
 
 

@@ -32,6 +32,14 @@ def read_before(spark: SparkSession, table: str, schema: T.StructType, batch_id:
     return df.drop(BATCH_COL)
 
 
+def read_batch(spark: SparkSession, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Rows written by one batch, without the batch column."""
+    path = f"{table}/{BATCH_COL}={int(batch_id)}"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def last_batch(spark: SparkSession, table: str) -> int:
     """Highest batch id written to ``table`` (-1 when none)."""
     if not _exists(spark, table):

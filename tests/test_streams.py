@@ -56,3 +56,56 @@ def test_stream_candles_equal_batch_ingest_and_replay_adds_nothing(spark, data_r
     batch = market.ingest_kline_pages(spark, sf, store=str(tmp_path / "batch"))
     assert again.count() == n_first == batch.count() > 0
     assert sorted(_keys(first, ["coin", "open_time"])) == sorted(_keys(batch, ["coin", "open_time"]))
+
+
+def test_bar_stream_resumes_from_stored_bars_each_batch(spark, tmp_path):
+    """Made-up, in-order candles in five files; with no lateness allowance every micro-batch
+    closes bars, so each batch resumes from the bars stored before it."""
+    import datetime as dt
+    import glob
+    import shutil
+    from decimal import Decimal
+
+    import numpy as np
+    from pyspark.sql import types as T
+
+    from marketflow.operators import bars as B
+    from marketflow.schemas import BAR_SCHEMA, CANDLE_COLUMNS, CANDLE_SCHEMA
+    from marketflow.streaming import pipeline as P
+
+    rng = np.random.default_rng(7)
+    t0 = dt.datetime(2024, 3, 1)
+    rows = []
+    for coin in ("AAA", "BBB", "CCC"):
+        for m in range(300):
+            qv = Decimal(int(rng.integers(0, 40_000)))
+            price = Decimal(100 + m % 13)
+            rows.append((coin, t0 + dt.timedelta(minutes=m), price, price + 1, price - 1, price,
+                         Decimal(1), qv, 3, Decimal("0.5"), qv / 2,
+                         t0 + dt.timedelta(minutes=m, seconds=30)))
+    schema = T.StructType(CANDLE_SCHEMA.fields + [T.StructField("ingested_at", T.TimestampType())])
+    candles = spark.createDataFrame(rows, schema)
+    source = tmp_path / "landing"
+    source.mkdir()
+    for k in range(5):
+        lo, hi = t0 + dt.timedelta(minutes=60 * k), t0 + dt.timedelta(minutes=60 * (k + 1))
+        part = str(tmp_path / f"part{k}")
+        candles.where((candles.ingested_at >= lo) & (candles.ingested_at < hi)) \
+            .coalesce(1).write.parquet(part)
+        shutil.copy(glob.glob(f"{part}/*.parquet")[0], str(source / f"minute_candles_{k}.parquet"))
+
+    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "minute_candles*.parquet")
+              .option("maxFilesPerTrigger", 1).parquet(str(source)))
+    store = str(tmp_path / "store")
+    q = P.candles_to_bars(stream, store, str(tmp_path / "checkpoint"), threshold=100000,
+                          allowance=dt.timedelta(0))
+    q.awaitTermination()
+    P.close_bars(spark, store, threshold=100000)
+    have = P.read_table(spark, f"{store}/bars", BAR_SCHEMA).toPandas()
+    want = B.dollar_bars(candles.select(*CANDLE_COLUMNS), 100000).toPandas()
+    key = ["coin", "idx"]
+    have = have.sort_values(key).reset_index(drop=True)
+    want = want.sort_values(key).reset_index(drop=True)
+    assert len(want) > 20
+    assert not have.duplicated(key).any()
+    assert have[list(want.columns)].equals(want)
