@@ -81,3 +81,24 @@ def test_model_recovers_signal_and_reload_scores_the_same(spark, tmp_path):
     again_models, again_ranges, _ = M.load_or_train(spark, path, lambda: rows, seed=1, horizons=(5,))
     again = M.score_rows(rows, again_models, again_ranges).orderBy("coin", "idx").collect()
     assert first == again
+
+
+def test_request_parsing_rejects_whole_requests_and_keeps_record_order(spark):
+    # Made-up scoring requests: two good records, an unknown horizon and a cut-off body.
+    fields = {n: 0.1 for n in FEATURE_NAMES}
+    good = ('[{"open_time": 1738540800000, "close_value": 10.5, %s},'
+            ' {"open_time": "2025-02-03T00:01:00Z", "close_value": 11, %s}]'
+            % (", ".join(f'"{k}": {v}' for k, v in fields.items()),
+               ", ".join(f'"{k}": {v}' for k, v in fields.items() if k != "rsi")))
+    rows = [(1, 5, T0, good), (2, 7, T0, good), (3, 5, T0, good[:40]), (4, 10, T0, '{"code": -1}')]
+    requests = spark.createDataFrame(
+        rows, "request_id long, horizon int, submitted_at timestamp, body string")
+    records, rejects = M.parse_requests(requests, [5, 10])
+    got = records.orderBy("request_id", "record_no").toPandas()
+    assert list(got["request_id"]) == [1, 1] and list(got["record_no"]) == [0, 1]
+    assert str(got["open_time"][0]) == "2025-02-03 00:00:00"
+    assert str(got["open_time"][1]) == "2025-02-03 00:01:00"
+    assert got["rsi"].isna().tolist() == [False, True]
+    reasons = {r["request_id"]: r["reason"] for r in rejects.collect()}
+    assert reasons == {2: "no_model_for_horizon", 3: "not_json_array_of_objects",
+                       4: "not_json_array_of_objects"}
