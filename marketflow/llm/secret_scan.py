@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketflow.llm import text_arrays as ta
 
-TRAINING_TEXTS = 400        # at most so many texts with a pattern, and as many without, train the field
+TRAINING_TEXTS = 400        # at most so many texts with a key word, and as many without, train the field
 WINDOW = 48                 # words around a secret that the field learns from
 ROUNDS = 150                # gradient steps
 MASK = "[secret]"
@@ -25,7 +25,7 @@ ASSIGN = re.compile(r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ["assign", "access", "hex", "field"]
-HINT = r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
+HINTS = ("passw", "secret", "token", "apikey", "api_key")     # every assignment holds one of them
 
 NEIGHBOURS = 512            # hash buckets for neighbouring words
 SHAPES = 8 * 5 * 4
@@ -38,7 +38,9 @@ CLASS = LOWERCASE + 2 * UPPERCASE + 3 * DIGIT
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """Matches of the fixed patterns as ``(start, kind number, end)``, sorted."""
-    found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m.group(2)) >= 6]
+    found, lower = [], text.lower()
+    if any(hint in lower for hint in HINTS):
+        found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m.group(2)) >= 6]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
@@ -136,12 +138,12 @@ class SecretField:
     def decode(self, text: np.ndarray, features: np.ndarray) -> np.ndarray:
         """Most likely label of every word; each text begins and ends outside.
 
-        A word whose other labels lose more than any two moves can win back is outside in
-        every best path, so the dynamic programme only runs between such words.
+        A word whose other labels lose more than the moves around it can win back is outside
+        in every best path, so the dynamic programme only runs between such words.
         """
-        score = self.scores(features)
-        reach = 2 * (self.moves.max() - self.moves.min())
-        open_words = np.flatnonzero(score[:, 1:].max(1) >= -reach) if len(score) else np.zeros(0, np.int64)
+        score, moves = self.scores(features), self.moves
+        gain = [(moves[:, label, None] - moves[:, :1] + moves[label] - moves[0]).max() for label in (1, 2)]
+        open_words = np.flatnonzero((score[:, 1:] + gain >= 0).any(1))
         labels = np.zeros(len(score), np.int64)
         if not len(open_words):
             return labels
@@ -184,8 +186,11 @@ def training_windows(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def train_field(docs: DataFrame) -> SecretField:
-    """Train on at most ``TRAINING_TEXTS`` hash-chosen texts with a pattern and as many without."""
-    hit, order = F.col("text").rlike(HINT), F.xxhash64("text")
+    """Train on at most ``TRAINING_TEXTS`` hash-chosen texts with a key word and as many without."""
+    lower, hit = F.lower("text"), F.contains(F.col("text"), F.lit("AKIA"))
+    for hint in HINTS:
+        hit = hit | F.contains(lower, F.lit(hint))
+    order = F.xxhash64("text")
     texts = docs.where("text is not null").select(F.col("text"), hit.alias("hit"), order.alias("order"))
     windows = []
     for wanted in (F.col("hit"), ~F.col("hit")):
