@@ -263,8 +263,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     placed = keep(sets.select("doc_id", "n", "set").join(groups, sets["set"] == groups["node"], "left").select(
         "doc_id", "n", F.coalesce("root", "set").alias("root")), "members")
-    first = placed.where("root is not null").groupBy("root").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("members")).where("members > 1")
+    first = keep(placed.where("root is not null").groupBy("root").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("members")).where("members > 1"), "firsts")
     return placed.join(first, "root", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("component_id"))
