@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm import text_arrays as ta
+from marketflow.llm.tables import bounded_sample
 
 BUCKETS = 10_000          # hash buckets of words and word pairs
-LABELLED_ROWS = 100_000   # at most so many labelled documents shape the trusted model
+LABELLED_ROWS = 100_000   # at most about so many labelled documents shape the trusted model
 SCORE_STEP = 0.01         # width of a bin of scores when the threshold is chosen
 CLEAN_KEPT = 0.995        # share of trusted documents that the threshold must keep
 
@@ -80,9 +81,10 @@ def gram_scores(data: np.ndarray, offsets: np.ndarray, ratios: np.ndarray) -> np
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_ROWS) -> DataFrame:
-    """``docs`` with ``quality``: null where a document is not among ``limit`` hash-chosen labelled ones."""
-    chosen = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
-              .agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    """``docs`` with ``quality``: null where a document is not among about ``limit`` hash-chosen labelled ones."""
+    known = labels.where("doc_id is not null and quality is not null")
+    chosen = (bounded_sample(known, known.count(), limit, "doc_id")
+              .groupBy("doc_id").agg(F.min("quality").alias("quality")))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
 
 

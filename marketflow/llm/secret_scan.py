@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm import text_arrays as ta
+from marketflow.llm.tables import bounded_sample
 
-TRAINING_TEXTS = 400        # at most so many texts with a key word, and as many without, train the field
+TRAINING_TEXTS = 400        # about so many texts with a key word, and as many without, train the field
 WINDOW = 48                 # words around a secret that the field learns from
 ROUNDS = 150                # gradient steps
 MASK = "[secret]"
@@ -186,16 +187,17 @@ def training_windows(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def train_field(docs: DataFrame) -> SecretField:
-    """Train on at most ``TRAINING_TEXTS`` hash-chosen texts with a key word and as many without."""
+    """Train on about ``TRAINING_TEXTS`` hash-chosen texts with a key word and as many without."""
     lower, hit = F.lower("text"), F.contains(F.col("text"), F.lit("AKIA"))
     for hint in HINTS:
         hit = hit | F.contains(lower, F.lit(hint))
-    order = F.xxhash64("text")
-    texts = docs.where("text is not null").select(F.col("text"), hit.alias("hit"), order.alias("order"))
+    texts = docs.where("text is not null").select("doc_id", "text", hit.alias("hit")).where(F.length("text") < 20_000)
+    counts = {row.hit: row["count"] for row in texts.groupBy("hit").count().collect()}
     windows = []
-    for wanted in (F.col("hit"), ~F.col("hit")):
-        chosen = texts.where(wanted).where(F.length("text") < 20_000).orderBy("order", "text").limit(TRAINING_TEXTS)
-        windows += [w for row in chosen.select("text").collect() for w in training_windows(row.text)]
+    for wanted, rows in sorted(counts.items()):
+        chosen = bounded_sample(texts.where(F.col("hit") == wanted), rows, TRAINING_TEXTS, "doc_id")
+        for row in sorted(chosen.select("text").limit(2 * TRAINING_TEXTS).collect()):
+            windows += training_windows(row.text)
     return SecretField().train(windows)
 
 

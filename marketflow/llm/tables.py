@@ -18,6 +18,16 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, run_dir(df.sparkSession, name))
 
 
+def bounded_sample(df: DataFrame, rows: int, most: int, *keys: str) -> DataFrame:
+    """About ``most`` of the ``rows`` rows of ``df``, chosen by a hash of ``keys``; all when there are fewer.
+
+    A filter needs neither a sort nor a shuffle, and reruns choose the same rows.
+    """
+    if rows <= most:
+        return df
+    return df.where(F.shiftrightunsigned(F.xxhash64(*keys), 11) * F.lit(2.0 ** -53) < most / rows)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest reachable node of every linked node: columns ``node`` and ``root``.
 

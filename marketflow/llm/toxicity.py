@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm import text_arrays as ta
-from marketflow.llm.tables import keep
+from marketflow.llm.tables import bounded_sample, keep
 
-LABELLED_ROWS = 30_000     # at most so many labelled documents train the scores
+LABELLED_ROWS = 30_000     # at most about so many labelled documents train the scores
 SLOTS = 1 << 20            # hash slots of words and stems; the score table takes 4 MB
 STEMS = (4, 5, 6, 7, 8)    # bytes of a word that count as its stem
 PRIOR = 500.0              # strength of the prior, in words per class
@@ -172,8 +172,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``score`` between 0 and 1; 0.5 and more means toxic.  Texts without toxic words, null and
     empty ones included, score 0, and so does everything when no toxic label is given.
     """
-    chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
-              .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS))
+    known = labels.where("doc_id is not null and toxic is not null")
+    chosen = (bounded_sample(known, known.count(), LABELLED_ROWS, "doc_id")
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     labelled = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     model = calibrated(word_odds(labelled), labelled)
 
