@@ -29,8 +29,32 @@ def ts_to_epoch_ms(col: Column) -> Column:
 
 
 def iso_utc(col: Column) -> Column:
-    """Format a timestamp as ISO-8601 UTC text ending in Z."""
-    return F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    """Format a timestamp as ISO-8601 UTC text ending in Z, whatever the session's time zone."""
+    return F.date_format(F.to_utc_timestamp(col, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
+def utc_day(col: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86400).cast("int"))
+
+
+def whole_json(col: Column, item: str) -> Column:
+    """The JSON value of type ``item`` that makes up the whole text; null for anything else.
+
+    Parsing stops at the end of the first value, so the text is read as the only element of an
+    array: anything before or after the value then breaks the parse.
+    """
+    items = F.from_json(F.concat(F.lit("["), col, F.lit("]")), f"array<{item}>")
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
+def exact_product(a: Column, b: Column) -> Column:
+    """Product of two decimal(24,8) values with all 16 decimals.
+
+    Both fit decimal(18,8) unless they reach ten billion; only then are decimals lost.
+    """
+    exact = a.try_cast("decimal(18,8)") * b.try_cast("decimal(18,8)")
+    return F.coalesce(exact.cast("decimal(38,16)"), (a * b).try_cast("decimal(38,16)"))
 
 
 def slash_time(col: Column) -> Column:

@@ -52,6 +52,8 @@ def summarise(units: np.ndarray, threshold: int) -> dict:
     ``passthrough`` marks the segment without any close, whose end total is the
     starting total plus ``end``.
     """
+    # A candle above the threshold closes a bar whatever came before, so its excess does not matter.
+    units = np.minimum(units, threshold + 1)
     n = len(units)
     cum = np.cumsum(units, dtype=np.int64)
     if n and cum[-1] >= MAX_CHUNK_UNITS:

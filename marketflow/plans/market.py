@@ -67,7 +67,10 @@ def ingest_kline_pages(spark, data_dir, store=None) -> DataFrame:
     stored = spark.read.parquet(table)
     pages = read_table(spark, data_dir, "kline_pages")
     fresh, rejects = K.new_candles(pages, stored)
-    rejects.write.mode("append").parquet(f"{root}/quarantine")
+    known = sinks.read_or_empty(spark, f"{root}/quarantine", rejects.schema).alias("k")
+    same = (F.col("r.page_id") == F.col("k.page_id")) & F.col("r.row_no").eqNullSafe(F.col("k.row_no"))
+    (rejects.alias("r").join(known, same, "left_anti")
+     .write.mode("append").parquet(f"{root}/quarantine"))
     return sinks.append_new(fresh, table, ["coin", "open_time"], f"{root}/batch-{_count(spark, root)}")
 
 

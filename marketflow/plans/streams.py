@@ -20,12 +20,11 @@ from marketflow.streaming import pipeline as P
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A landed table read as a file stream: the table's files in ``data_dir``."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet").schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}*.parquet")
+    """A landed table read as a file stream, whether it is a file, several files or a folder of parts."""
+    path = f"{data_dir.rstrip('/')}/{name}*.parquet"
+    return (spark.readStream.schema(spark.read.parquet(path).schema)
             .option("maxFilesPerTrigger", max_files)
-            .parquet(data_dir))
+            .parquet(path))
 
 
 def _watermark(query):
@@ -33,7 +32,7 @@ def _watermark(query):
     mark = (progress.get("eventTime") or {}).get("watermark")
     if not mark:
         return None
-    return dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ")
+    return dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc)
 
 
 def stream_candles(spark, data_dir, store=None, source_dir=None) -> DataFrame:
