@@ -47,13 +47,13 @@ def mix_targets(docs: DataFrame, weights: tuple[int, ...], most: int) -> tuple[D
     return sizes, keep(source_targets(sizes, weights, most), "targets")
 
 
-def with_copies(docs: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """``docs`` as ``d`` and ``targets`` as ``t``, joined, with the number of ``copies`` to take."""
+def with_targets(docs: DataFrame, targets: DataFrame, seed: int) -> tuple[DataFrame, Column]:
+    """``docs`` as ``d`` joined with ``targets`` as ``t``, and the number of copies to take of each row."""
     rate = F.when(F.col("t.source_size") > 0, F.col("t.target") / F.col("t.source_size")).otherwise(F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "d.doc_id"), 11) * F.lit(2.0 ** -53)
     copies = F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
     joined = docs.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-    return joined.withColumn("copies", copies.cast("int"))
+    return joined, copies.cast("int")
 
 
 def mix_rates(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3,
@@ -68,14 +68,14 @@ def mix_rates(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int =
     taken alike.  Documents of a source without words are not taken.
     """
     sizes, targets = mix_targets(docs, weights, most)
-    return with_copies(sizes, targets, seed).select(
-        "d.doc_id", "d.source", "d.size", "t.source_size", "t.target", "copies")
+    joined, copies = with_targets(sizes, targets, seed)
+    return joined.select("d.doc_id", "d.source", "d.size", "t.source_size", "t.target", copies.alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3,
                     seed: int = 0) -> DataFrame:
     """The mix itself: rows of ``docs`` with all their columns, each as often as ``mix_rates`` says."""
     _, targets = mix_targets(docs, weights, most)
-    taken = with_copies(docs, targets, seed).where("copies > 0")
-    again = F.explode(F.array_repeat(F.struct(*[F.col(f"d.`{c}`") for c in docs.columns]), F.col("copies")))
-    return taken.select(again.alias("row")).select("row.*")
+    joined, copies = with_targets(docs, targets, seed)
+    again = F.explode(F.array_repeat(F.struct(*[F.col(f"d.`{c}`") for c in docs.columns]), copies))
+    return joined.select(again.alias("row")).select("row.*")
