@@ -18,10 +18,12 @@ list's most typical member, and then only across groups that are still apart.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from marketflow.llm import text_arrays as ta
 from marketflow.llm.tables import components, keep
 
 TABLE_BITS = 22          # slots of the frequency table: 4 MB when broadcast, whatever the corpus
+TABLE_PARTS = 64         # parts in which the tables of all tasks are added up
+ADDED_AT_ONCE = 256      # tables added up by one task
 SMALLEST_LINKED = 2      # smaller sets can only be linked with equal ones
 SIZE_STEPS = 50          # size classes per factor e: neighbouring classes differ by 2 %
 SMALL_LIMIT = 64         # subsets never pay off for larger sets
@@ -59,36 +63,43 @@ def shortest_overlap(size: int, percent: int) -> int:
 
 
 def frequency_table(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rough log2 frequency per hash slot, and how many sets have each small size.
+    """Log2 frequency per hash slot, rounded up, and how many sets have each small size.
 
-    Every task counts its shingles in a table of fixed size and reports the slots
-    that stand out from its average, so the reports stay small.  The table only
-    decides the order of shingles; any table gives the same links.
+    Every task counts its shingles in a table of fixed size and hands it on in compressed
+    parts, which are added up part by part.  The table only decides the order of shingles; any
+    table gives the same links, but passages that many documents share must come late.
     """
     slots = 1 << TABLE_BITS
 
     def count(batches):
-        table = np.zeros(slots, np.int32)
-        sizes = np.zeros(SMALL_LIMIT, np.int64)
+        table, sizes = np.zeros(slots, "<u4"), np.zeros(SMALL_LIMIT, "<u4")
         for batch in batches:
             for _, data, offsets in ta.slices(batch.column(0)):
                 words = ta.find_words(data, offsets)
                 hashes, at = ta.rolling(words.text, words.hash, n)
                 np.add.at(table, (hashes & np.uint64(slots - 1)).astype(np.int64), 1)
                 per_text = np.bincount(words.text[at], minlength=len(offsets) - 1)
-                sizes += np.bincount(per_text[per_text < SMALL_LIMIT], minlength=SMALL_LIMIT)
-        mean = table.mean()
-        high = np.flatnonzero(table > mean + 5 * math.sqrt(mean) + 2)
-        slot = np.concatenate([high, slots + np.arange(SMALL_LIMIT)])
-        value = np.concatenate([table[high].astype(np.int64), sizes])
-        yield pa.record_batch([pa.array(slot), pa.array(value)], ["slot", "n"])
-
-    found = (docs.select("text").mapInArrow(count, "slot long, n long")
-             .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(slots + SMALL_LIMIT, np.int64)
-    counts[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    levels = np.ceil(np.log2(counts[:slots] + 1)).astype(np.uint8)
-    return levels, counts[slots:]
+                sizes += np.bincount(per_text[per_text < SMALL_LIMIT], minlength=SMALL_LIMIT).astype("<u4")
+        parts = [*np.split(table, TABLE_PARTS), sizes]
+        yield pa.record_batch([
+            pa.array(range(len(parts)), pa.int32()),
+            pa.array([TaskContext.get().partitionId() // ADDED_AT_ONCE] * len(parts), pa.int32()),
+            pa.array([zlib.compress(part.astype("<u8").tobytes(), 1) for part in parts], pa.binary()),
+        ], ["part", "turn", "counts"])
+
+    def add_up(rows):
+        total = sum(np.frombuffer(zlib.decompress(counts), "<u8") for counts in rows["counts"])
+        return rows.head(1).assign(counts=[zlib.compress(total.tobytes(), 1)])
+
+    schema = "part int, turn int, counts binary"
+    found = (docs.select("text").mapInArrow(count, schema)
+             .groupBy("part", "turn").applyInPandas(add_up, schema)
+             .groupBy("part").applyInPandas(add_up, schema).collect())
+    parts = {row.part: np.frombuffer(zlib.decompress(row.counts), "<u8") for row in found}
+    if not parts:
+        return np.zeros(slots, np.uint8), np.zeros(SMALL_LIMIT)
+    counts = np.concatenate([parts[i] for i in range(TABLE_PARTS)])
+    return np.ceil(np.log2(counts + 1.0)).astype(np.uint8), parts[TABLE_PARTS]
 
 
 def small_boundary(sizes: np.ndarray, percent: int, scan_cost: float = 2.0) -> int:
@@ -180,13 +191,35 @@ def may_link(a: str, b: str, percent: int):
             & (n - F.col(f"{a}.skip") >= need) & (m - F.col(f"{b}.skip") >= need))
 
 
+def fronts_allow(percent: int):
+    """Whether the front parts ``p`` and ``q`` of two sets leave room for enough shared shingles.
+
+    Up to the end of the shorter front every shingle of both sets is known, so those that
+    only one set has there are missing from the overlap for good.
+    """
+    reach = F.least(F.array_max("p.keys"), F.array_max("q.keys"))
+    both = F.size(F.array_intersect("p.keys", "q.keys"))
+    alone = lambda side: F.size(F.filter(F.col(f"{side}.keys"), lambda k: k <= reach)) - both
+    need = needed(F.col("p.n"), F.col("q.n"), percent)
+    small = F.least("p.n", "q.n") < SMALL_LIMIT     # these may be looked up by subsets instead
+    return small | ((F.col("p.n") - alone("p") >= need) & (F.col("q.n") - alone("q") >= need))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of set fingerprints whose whole sets are similar enough."""
+    """The pairs (``a``, ``b``) of set fingerprints whose whole sets are similar enough.
+
+    The short front parts rule out most pairs, so few whole sets are moved.
+    """
+    members = lambda df: df.select(F.col("a").alias("set")).union(df.select("b")).distinct()
     pairs = keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                  .distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    holders = keep(sets.select("doc_id", "set").join(wanted, "set")
-                   .groupBy("set").agg(F.min("doc_id").alias("doc_id")), "holders")
+    fronts = keep(sets.select("doc_id", "set", "n", "keys").where("doc_id is not null").join(members(pairs), "set")
+                  .groupBy("set").agg(F.min_by(F.struct("doc_id", "n", "keys"), "doc_id").alias("f"))
+                  .select("set", "f.*"), "fronts")
+    pairs = keep(pairs.join(fronts.alias("p"), F.col("a") == F.col("p.set"))
+                 .join(fronts.alias("q"), F.col("b") == F.col("q.set"))
+                 .where(fronts_allow(percent)).select("a", "b"), "pairs")
+    holders = keep(fronts.select("doc_id", "set").join(members(pairs), "set"), "holders")
 
     def rebuild(batches):
         for batch in batches:
@@ -203,14 +236,14 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent
                  .join(holders.withColumnRenamed("set", "expected"), "doc_id")
                  .select("expected", "text")
                  .mapInArrow(rebuild, "expected long, set long, shingles array<long>")
-                 .where("expected = set").select("set", "shingles").dropDuplicates(["set"]), "sets")
+                 .where("expected = set").select("set", "shingles"), "sets")
     left = whole.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
     right = whole.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
     return keep(pairs.join(left, "a").join(right, "b")
                 .select("a", "b", both.alias("both"), (F.size("x") + F.size("y")).alias("sum"))
                 .where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * percent)
-                .select("a", "b"), "verified")
+                .select("a", "b").distinct(), "verified")
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

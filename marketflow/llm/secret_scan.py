@@ -226,6 +226,13 @@ def text_spans(texts: pa.Array, field: SecretField) -> list[list[tuple[int, int,
     return out
 
 
+def small_batches(batches):
+    """The same rows, a thousand at a time, so that few texts are held as strings at once."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, 1_000):
+            yield batch.slice(begin, 1_000)
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Secrets in every whole text of ``docs`` (``doc_id``, ``text``).
 
@@ -237,7 +244,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     def scan(batches):
         kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-        for batch in batches:
+        for batch in small_batches(batches):
             spans = [[(KINDS[k], s, e) for s, k, e in found] for found in text_spans(batch.column(1), field)]
             rows = [[dict(zip(("kind", "start", "end"), span)) for span in found] for found in spans]
             yield pa.record_batch([batch.column(0), pa.array(rows, pa.list_(kind))], ["doc_id", "spans"])
@@ -252,7 +259,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     at = docs.columns.index("text")
 
     def mask(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(at).to_pylist()
             for i, spans in enumerate(text_spans(batch.column(at), field)):
                 parts, end = [], 0
