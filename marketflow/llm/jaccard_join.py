@@ -28,13 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm import text_arrays as ta
-from marketflow.llm.tables import components, keep
+from marketflow.llm.tables import components, keep, perhaps_in
 
 TABLE_BITS = 22          # slots of the frequency table: 4 MB when broadcast, whatever the corpus
 TABLE_PARTS = 64         # parts in which the tables of all tasks are added up
 ADDED_AT_ONCE = 256      # tables added up by one task
 SMALLEST_LINKED = 2      # smaller sets can only be linked with equal ones
-SIZE_STEPS = 50          # size classes per factor e: neighbouring classes differ by 2 %
+SIZE_STEPS = 12          # size classes per factor e: neighbouring classes differ by 9 %
 SMALL_LIMIT = 64         # subsets never pay off for larger sets
 
 
@@ -213,7 +213,8 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent
     members = lambda df: df.select(F.col("a").alias("set")).union(df.select("b")).distinct()
     pairs = keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                  .distinct(), "pairs")
-    fronts = keep(sets.select("doc_id", "set", "n", "keys").where("doc_id is not null").join(members(pairs), "set")
+    known = sets.select("doc_id", "set", "n", "keys").where("doc_id is not null")
+    fronts = keep(perhaps_in(known, members(pairs), "set").join(members(pairs), "set")
                   .groupBy("set").agg(F.min_by(F.struct("doc_id", "n", "keys"), "doc_id").alias("f"))
                   .select("set", "f.*"), "fronts")
     pairs = keep(pairs.join(fronts.alias("p"), F.col("a") == F.col("p.set"))
@@ -232,7 +233,8 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64))),
             ], ["expected", "set", "shingles"])
 
-    whole = keep(docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    whole = keep(perhaps_in(texts, holders, "doc_id")
                  .join(holders.withColumnRenamed("set", "expected"), "doc_id")
                  .select("expected", "text")
                  .mapInArrow(rebuild, "expected long, set long, shingles array<long>")
@@ -279,7 +281,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     main = placed.groupBy("key").agg(
         F.min_by("root", F.struct("skip", "set")).alias("main"), F.min("root").alias("lo"),
         F.max("root").alias("hi")).where("lo <> hi").select("key", "main")
-    mixed = placed.join(main, "key")
+    mixed = keep(placed.join(main, "key"), "mixed")
     size_class = lambda size: F.floor(F.log(size.cast("double")) * SIZE_STEPS)
     largest = F.least(F.floor(F.col("n") * 100 / percent),
                       F.floor((F.col("n") - F.col("skip")) * (100 + percent) / percent) - F.col("n"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.session import run_dir
 from marketflow.sources.sinks import write_table
 
+BITMAP_SLOTS = 1 << 25   # 4 MB when broadcast, whatever the number of ids
+BITMAP_PART = 1 << 15    # slots of one bitmap of Spark's bitmap functions
+
 
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder every executor reaches and read it back.
@@ -28,6 +33,29 @@ def bounded_sample(df: DataFrame, rows: int, most: int, *keys: str) -> DataFrame
     return df.where(F.shiftrightunsigned(F.xxhash64(*keys), 11) * F.lit(2.0 ** -53) < most / rows)
 
 
+def perhaps_in(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may occur in ``ids``; run before a join so that it moves few others.
+
+    A bitmap of fixed size holds the hashes of ``ids``.  No row that occurs there is lost; with very
+    many ids more of the others stay, which the join then drops.
+    """
+    slot = F.xxhash64(column).bitwiseAND(BITMAP_SLOTS - 1)
+    found = ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 15).alias("part")).agg(
+        F.bitmap_construct_agg(F.col("slot").bitwiseAND(BITMAP_PART - 1)).alias("bits")).collect()
+    bitmap = np.zeros((BITMAP_SLOTS // BITMAP_PART, BITMAP_PART // 8), np.uint8)
+    for row in found:
+        bitmap[row.part] = np.frombuffer(row.bits, np.uint8)
+    shared = df.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+    def choose(batches):
+        for batch in batches:
+            slots = batch.column(batch.num_columns - 1).to_numpy()
+            chosen = (shared.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(chosen.astype(bool)))
+
+    return df.select("*", slot.alias("slot")).mapInArrow(choose, df.schema)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest reachable node of every linked node: columns ``node`` and ``root``.
 
