@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm import text_arrays as ta
-from marketflow.llm.tables import components, keep, perhaps_in
+from marketflow.llm.tables import components, keep, perhaps_in, small_text_batches
 
 TABLE_BITS = 22          # slots of the frequency table: 4 MB when broadcast, whatever the corpus
 TABLE_PARTS = 64         # parts in which the tables of all tasks are added up
@@ -258,6 +258,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     blank texts have none and are linked with nothing.  Rows without ``doc_id``
     stay, with a null ``component_id``.  Repeated rows are linked with each other.
     """
+    small_text_batches(docs)
     sets = keep(described(docs, n, percent), "shingles")
     named = sets.where("doc_id is not null and set is not null")
     entries = named.select("set", "n", F.arrays_zip("keys", "skipped").alias("z")).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketflow.llm import text_arrays as ta
-from marketflow.llm.tables import keep
+from marketflow.llm.tables import keep, small_text_batches
 
 GRAM = 3                 # words per rolling hash
 DRIFT = 2                # words inserted or lost between parts of one notice
@@ -136,6 +136,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     ``score`` (best share of a template shown, 1 with a phrase) and ``notices`` (the passages).
     Null and empty texts have no words and no labels; equal rows get equal results.
     """
+    small_text_batches(docs)
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "text")
     label = F.get(F.array(*[F.lit(name) for name, _ in templates]), F.col("template"))
     notices = notice_spans(rows, templates).groupBy("row").agg(

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm.token_counts import byte_symbols
+from marketflow.llm.tables import small_text_batches
 
 END_ID = 2
 UNITS = 64                  # length classes per window
@@ -169,6 +170,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = 4096) -> Data
     ``doc_tokens``, ``sequence_id`` and ``offset``.  Every task packs its own documents, pool by
     pool, so no text is shuffled; repeated documents are packed as often as they occur.
     """
+    small_text_batches(docs)
     end = np.array([END_ID], "<u4").tobytes()
 
     def tables(pool, pieces, number):

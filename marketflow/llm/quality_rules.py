@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm import text_arrays as ta
-from marketflow.llm.tables import bounded_sample
+from marketflow.llm.tables import bounded_sample, small_text_batches
 
 BUCKETS = 10_000          # hash buckets of words and word pairs
 LABELLED_ROWS = 100_000   # at most about so many labelled documents shape the trusted model
@@ -149,6 +149,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``score``, ``base_failed`` (under 50 words, or over half of them in repeated
     3-word windows) and ``kept``.  Null and blank texts have no words and fail.
     """
+    small_text_batches(docs)
     sample = labelled_sample(docs, labels)
     ratios = likeness_ratios(sample)
     threshold = choose_threshold(sample, ratios)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm import text_arrays as ta
-from marketflow.llm.tables import bounded_sample
+from marketflow.llm.tables import bounded_sample, small_text_batches
 
 TRAINING_TEXTS = 400        # about so many texts with a key word, and as many without, train the field
 WINDOW = 48                 # words around a secret that the field learns from
@@ -188,6 +188,7 @@ def training_windows(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def train_field(docs: DataFrame) -> SecretField:
     """Train on about ``TRAINING_TEXTS`` hash-chosen texts with a key word and as many without."""
+    small_text_batches(docs)
     lower, hit = F.lower("text"), F.contains(F.col("text"), F.lit("AKIA"))
     for hint in HINTS:
         hit = hit | F.contains(lower, F.lit(hint))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from marketflow.session import run_dir
 from marketflow.sources.sinks import write_table
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_TEXTS = 1_000      # texts handed to Python at once, where the session allows more
 BITMAP_SLOTS = 1 << 25   # 4 MB when broadcast, whatever the number of ids
 BITMAP_PART = 1 << 15    # slots of one bitmap of Spark's bitmap functions
 
@@ -33,6 +35,16 @@ def bounded_sample(df: DataFrame, rows: int, most: int, *keys: str) -> DataFrame
     return df.where(F.shiftrightunsigned(F.xxhash64(*keys), 11) * F.lit(2.0 ** -53) < most / rows)
 
 
+def small_text_batches(docs: DataFrame) -> None:
+    """Hand texts to Python ``BATCH_TEXTS`` at a time, which bounds the memory of executors.
+
+    The setting stays for the session, because results are computed after the operator returns.
+    """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SETTING)) <= BATCH_TEXTS:
+        conf.set(BATCH_SETTING, str(BATCH_TEXTS))
+
+
 def perhaps_in(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` may occur in ``ids``; run before a join so that it moves few others.
 

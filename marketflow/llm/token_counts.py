@@ -11,6 +11,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.llm.tables import small_text_batches
+
 CHUNK_CHARS = 1 << 20      # texts are split so many characters at a time
 CACHED_PIECES = 500_000    # token counts a worker remembers
 CACHED_LENGTH = 64         # longer pieces are counted but not remembered
@@ -147,6 +149,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024) -> DataFra
     executor can read.  Returns one row per row of ``docs``: ``doc_id``, ``n_bytes`` (UTF-8),
     ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).  Null counts as empty.
     """
+    small_text_batches(docs)
     def count(batches):
         for batch in batches:
             texts = batch.column(2).fill_null("").to_pylist()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm import text_arrays as ta
-from marketflow.llm.tables import bounded_sample, keep
+from marketflow.llm.tables import bounded_sample, keep, small_text_batches
 
 LABELLED_ROWS = 30_000     # at most about so many labelled documents train the scores
 SLOTS = 1 << 20            # hash slots of words and stems; the score table takes 4 MB
@@ -172,6 +172,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``score`` between 0 and 1; 0.5 and more means toxic.  Texts without toxic words, null and
     empty ones included, score 0, and so does everything when no toxic label is given.
     """
+    small_text_batches(docs)
     known = labels.where("doc_id is not null and toxic is not null")
     chosen = (bounded_sample(known, known.count(), LABELLED_ROWS, "doc_id")
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
