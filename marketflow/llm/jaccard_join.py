@@ -231,14 +231,11 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent
             yield pa.record_batch([
                 batch.column(0), pa.array(ids, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64))),
-            ], ["expected", "set", "shingles"])
+            ], ["doc_id", "set", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    whole = keep(perhaps_in(texts, holders, "doc_id")
-                 .join(holders.withColumnRenamed("set", "expected"), "doc_id")
-                 .select("expected", "text")
-                 .mapInArrow(rebuild, "expected long, set long, shingles array<long>")
-                 .where("expected = set").select("set", "shingles"), "sets")
+    whole = keep(perhaps_in(texts, holders, "doc_id", rebuild, "doc_id long, set long, shingles array<long>")
+                 .join(holders, ["doc_id", "set"]).select("set", "shingles"), "sets")
     left = whole.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
     right = whole.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))

@@ -45,11 +45,12 @@ def small_text_batches(docs: DataFrame) -> None:
         conf.set(BATCH_SETTING, str(BATCH_TEXTS))
 
 
-def perhaps_in(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+def perhaps_in(df: DataFrame, ids: DataFrame, column: str, then=None, schema: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``column`` may occur in ``ids``; run before a join so that it moves few others.
 
     A bitmap of fixed size holds the hashes of ``ids``.  No row that occurs there is lost; with very
-    many ids more of the others stay, which the join then drops.
+    many ids more of the others stay, which the join then drops.  ``then`` may turn the remaining batches
+    into others of ``schema`` in the same Python process.
     """
     slot = F.xxhash64(column).bitwiseAND(BITMAP_SLOTS - 1)
     found = ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 15).alias("part")).agg(
@@ -65,7 +66,8 @@ def perhaps_in(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
             chosen = (shared.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1
             yield batch.select(range(batch.num_columns - 1)).filter(pa.array(chosen.astype(bool)))
 
-    return df.select("*", slot.alias("slot")).mapInArrow(choose, df.schema)
+    work = choose if then is None else lambda batches: then(choose(batches))
+    return df.select("*", slot.alias("slot")).mapInArrow(work, schema or df.schema)
 
 
 def components(links: DataFrame) -> DataFrame:
