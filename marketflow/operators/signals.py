@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from marketflow.operators.scans import running_sum, time_bucket
 from marketflow.schemas import CONFIG_PARAMS
-from marketflow.session import cpu_partitions
+from marketflow.session import cpu_partitions, run_dir
+from marketflow.sources.sinks import write_table
 
 # Above this many configurations the signal cross product is planned as a
 # shuffle instead of a broadcast nested-loop join.
@@ -114,19 +115,22 @@ def _exit_search():
     return first_exits
 
 
-def lot_exits(signals: DataFrame) -> DataFrame:
-    """For each BUY (a lot), its exit bar and type, or nulls while the lot stays open."""
+def lot_exits(signals: DataFrame, prices: DataFrame) -> DataFrame:
+    """For each BUY (a lot), its exit bar and type, or nulls while the lot stays open.
+
+    ``prices`` has one row per bar (``coin``, ``idx``, ``open_time``, ``close_value``); times and prices
+    come from there, not from the far larger ``signals``.
+    """
     narrow = signals.select("config_id", "coin", "idx", F.col("price").cast("double").alias("price"),
                             "signal", "min_profit", "max_loss")
     exits = (narrow.repartition(cpu_partitions(signals.sparkSession), "config_id", "coin")
              .groupBy("config_id", "coin").applyInPandas(_exit_search(), schema=_EXIT_SCHEMA))
-    bars = signals.select("config_id", "coin", "idx", "open_time", "price")
-    entry = bars.select("config_id", "coin", F.col("idx").alias("entry_idx"),
-                        F.col("open_time").alias("entry_time"), F.col("price").alias("entry_price"))
-    leave = bars.select("config_id", "coin", F.col("idx").alias("exit_idx"),
-                        F.col("open_time").alias("exit_time"), F.col("price").alias("exit_price"))
-    return (exits.join(entry, ["config_id", "coin", "entry_idx"])
-            .join(leave, ["config_id", "coin", "exit_idx"], "left")
+    entry = prices.select("coin", F.col("idx").alias("entry_idx"), F.col("open_time").alias("entry_time"),
+                          F.col("close_value").alias("entry_price"))
+    leave = prices.select("coin", F.col("idx").alias("exit_idx"), F.col("open_time").alias("exit_time"),
+                          F.col("close_value").alias("exit_price"))
+    return (exits.join(entry, ["coin", "entry_idx"])
+            .join(leave, ["coin", "exit_idx"], "left")
             .select("config_id", "coin", "entry_idx", "entry_time", "entry_price",
                     "exit_idx", "exit_time", "exit_price", "exit_type"))
 
@@ -186,7 +190,8 @@ def sweep(prices: DataFrame, configs: DataFrame, pred_col: str = "pred_5",
     marks a configuration where some buy left the running cash at or below zero.
     """
     signals = trade_signals(prices, configs, pred_col)
-    lots = lot_exits(signals)
+    # Written once: fills, cash and open values all read the lots, and the exit search is the costly part.
+    lots = write_table(lot_exits(signals, prices), run_dir(prices.sparkSession, "lots"))
     fills = lot_fills(lots, configs, initial_balance)
     flows = fills.withColumn(
         "flow", F.when(F.col("side") == BUY, -F.col("qty") * F.col("price").cast("double") * (1 + fee))
@@ -216,7 +221,8 @@ def backtest_by_coin(prices: DataFrame, configs: DataFrame, pred_col: str = "pre
                      initial_balance: float = 1000.0, fee: float = 0.001) -> DataFrame:
     """Per configuration and coin: lots, closed lots, realised PnL and open lots' value and cost."""
     signals = trade_signals(prices, configs, pred_col)
-    lots = lot_exits(signals)
+    # Written once: fills, cash and open values all read the lots, and the exit search is the costly part.
+    lots = write_table(lot_exits(signals, prices), run_dir(prices.sparkSession, "lots"))
     fills = lot_fills(lots, configs, initial_balance)
     outcome = book(fills, lots, prices, initial_balance, fee)
     per_coin = outcome.groupBy("config_id", "coin").agg(

@@ -82,14 +82,15 @@ def trade_signals(spark, data_dir, pred_col="pred_5", store=None) -> DataFrame:
 
 def lot_exits(spark, data_dir, pred_col="pred_5", store=None) -> DataFrame:
     root = _store(spark, "lot_exits", store)
-    sig = SG.trade_signals(labels(spark, data_dir, root), configs(spark, data_dir), pred_col)
-    return SG.lot_exits(sig)
+    bars = labels(spark, data_dir, root)
+    return SG.lot_exits(SG.trade_signals(bars, configs(spark, data_dir), pred_col), bars)
 
 
 def lot_fills(spark, data_dir, initial_balance=1000.0, store=None) -> DataFrame:
     root = _store(spark, "lot_fills", store)
     cfg = configs(spark, data_dir)
-    lots = SG.lot_exits(SG.trade_signals(labels(spark, data_dir, root), cfg))
+    bars = labels(spark, data_dir, root)
+    lots = SG.lot_exits(SG.trade_signals(bars, cfg), bars)
     return SG.lot_fills(lots, cfg, initial_balance)
 
 

@@ -29,7 +29,7 @@ def test_signals_thresholds(spark):
 
 
 def test_lot_exits(spark):
-    lots = lot_exits(trade_signals(labels(spark), configs(spark))).orderBy("entry_idx").collect()
+    lots = lot_exits(trade_signals(labels(spark), configs(spark)), labels(spark)).orderBy("entry_idx").collect()
     assert [(r.entry_idx, r.exit_idx, r.exit_type) for r in lots] == [
         (0, 2, "stop"), (3, 5, "profit"), (5, None, None)]
 
