@@ -28,6 +28,14 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ["assign", "access", "hex", "field"]
 HINTS = ("passw", "secret", "token", "apikey", "api_key")     # every assignment holds one of them
 
+# A key word with its sign, and the whole value behind it: up to the closing quote on the same line, else up
+# to white space or a quote that ends a word.  Punctuation that ends a phrase is left out, but "!" and "?" are not.
+KEY = re.compile(r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*", re.ASCII)
+QUOTED = re.compile(r"""(["'])((?:\\.|(?!\1)[^\\\n])*)\1""")
+BARE = re.compile(r"""["']?([A-Za-z0-9+/_.=-](?:[^\s"']|["'](?=\w))*)(?<![,;:)\]}>])""")
+LEAST_VALUE = 6
+EDGES = " \t\n\r\v\f\"'"
+
 NEIGHBOURS = 512            # hash buckets for neighbouring words
 SHAPES = 8 * 5 * 4
 SIZES = [SHAPES, 8 * 6, NEIGHBOURS, NEIGHBOURS, NEIGHBOURS, 4]
@@ -41,13 +49,63 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """Matches of the fixed patterns as ``(start, kind number, end)``, sorted."""
     found, lower = [], text.lower()
     if any(hint in lower for hint in HINTS):
-        found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m.group(2)) >= 6]
+        found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m.group(2)) >= LEAST_VALUE]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     return sorted(found)
 
 
+def value_spans(text: str) -> list[tuple[int, int]]:
+    """Key words with their whole values, whatever characters these hold, as ``(start, end)``."""
+    found, bare_end, lower = [], 0, text.lower()
+    if not any(hint in lower for hint in HINTS):
+        return found
+    for key in KEY.finditer(text):
+        value = QUOTED.match(text, key.end())
+        if value is None and key.end() >= bare_end:
+            value = BARE.match(text, key.end())
+            bare_end = value.end() if value else bare_end
+        if value and len(value.group(value.lastindex)) >= LEAST_VALUE:
+            found.append((key.start(), value.end(value.lastindex)))
+    return found
+
+
+def uncovered(spans: list[tuple[int, int, int]], wanted: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Parts of the ``wanted`` stretches that the sorted ``spans`` leave open."""
+    parts, at, i = [], 0, 0
+    for start, end in sorted(wanted):
+        at = max(at, start)
+        while i < len(spans) and spans[i][0] < end:
+            if spans[i][0] > at:
+                parts.append((at, spans[i][0]))
+            at = max(at, spans[i][2])
+            i += 1
+        if end > at:
+            parts.append((at, end))
+            at = end
+    return parts
+
+
+def known_spans(text: str) -> list[tuple[int, int, int]]:
+    """Pattern matches, and what they leave open of assigned values."""
+    spans = pattern_spans(text)
+    return sorted(spans + [(start, 3, end) for start, end in uncovered(spans, value_spans(text))])
+
+
+def with_field(text: str, spans: list[tuple[int, int, int]], tagged: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """``spans`` and what they leave open of the stretches the field ``tagged``, save for mere punctuation."""
+    found, whole = [], set(tagged)
+    for start, end in uncovered(spans, tagged):
+        if (start, end) not in whole:
+            part = text[start:end]
+            if not any(map(str.isalnum, part)):
+                continue
+            start, end = end - len(part.lstrip(EDGES)), start + len(part.rstrip(EDGES))
+        found.append((start, 3, end))
+    return sorted(spans + found)
+
+
 def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[ta.Words, np.ndarray]:
     """Words and six feature numbers for each: shape, mixing, three neighbours, kind of text."""
     words = ta.find_words(data, offsets)
@@ -203,9 +261,10 @@ def train_field(docs: DataFrame) -> SecretField:
 
 
 def text_spans(texts: pa.Array, field: SecretField) -> list[list[tuple[int, int, int]]]:
-    """All spans of each text in code points: patterns, then what only the field finds."""
+    """All spans of each text in code points: patterns, the rest of assigned values, and what only the field finds."""
     strings = texts.fill_null("").to_pylist()
-    out = [pattern_spans(text) for text in strings]
+    out = [known_spans(text) for text in strings]
+    tagged_parts = {}
     for row, data, offsets in ta.slices(texts):
         words, features = word_features(data, offsets)
         labels = field.decode(words.text, features)
@@ -220,10 +279,9 @@ def text_spans(texts: pa.Array, field: SecretField) -> list[list[tuple[int, int,
             whole = data[offsets[text]:offsets[text + 1]].tobytes()
             start = len(whole[:words.start[a] - offsets[text]].decode())
             end = len(whole[:words.end[b] - offsets[text]].decode())
-            spans = out[row + text]
-            if all(e <= start or s >= end for s, _, e in spans):
-                spans.append((start, 3, end))
-                spans.sort()
+            tagged_parts.setdefault(row + text, []).append((start, end))
+    for i, parts in tagged_parts.items():
+        out[i] = with_field(strings[i], out[i], parts)
     return out
 
 
@@ -239,7 +297,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Returns one row per row of ``docs``: ``doc_id`` and ``spans``, an array of ``kind``, ``start`` and
     ``end`` (code points, end exclusive) by start, then kind.  ``assign``, ``access`` and ``hex`` come from
-    the patterns, ``field`` from the trained field.  Null and empty texts have no spans.
+    the patterns.  ``field`` is what these leave open: the rest of an assigned value, which may hold any
+    character, and what the trained field finds.  Null and empty texts have no spans.
     """
     field = train_field(docs)
 
@@ -265,7 +324,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
             for i, spans in enumerate(text_spans(batch.column(at), field)):
                 parts, end = [], 0
                 for start, _, stop in spans:
-                    if start >= end:
+                    if start > end or not parts:      # spans that touch share one mask
                         parts += [texts[i][end:start], MASK]
                     end = max(end, stop)
                 if parts:

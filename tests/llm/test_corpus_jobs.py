@@ -16,7 +16,7 @@ from marketflow.llm.nearest_vectors import nearest_vectors
 from marketflow.llm.packing import END_ID, pack_documents, pack_lengths
 from marketflow.llm.quality_rules import judge_quality
 from marketflow.llm.queries import URL_RULES, toxicity, vocabulary
-from marketflow.llm.secret_scan import find_secrets, mask_secrets
+from marketflow.llm.secret_scan import find_secrets, known_spans, mask_secrets, with_field
 from marketflow.llm.source_mix import mix_rates, mixed_documents
 from marketflow.llm.token_counts import count_tokens
 from marketflow.llm.toxicity import passages, score_toxicity
@@ -174,6 +174,33 @@ def test_secrets(docs, real):
                 assert text[start:end] not in masked[row.doc_id].text
 
 
+def test_no_part_of_a_secret_survives(spark):
+    # Credentials made up for this test, the parts that must go, and where the value ends.
+    cases = [
+        ('password = "Tr0ub4dor&3!xyz" # login', ["Tr0ub", "&", "3", "!", "xyz"], '" # login'),
+        ("password: hunter22@Prod!2024, then log in", ["hunter", "@", "Prod", "!", "2024"], ", then log in"),
+        ("Password: P@ssw0rd!", ["P@", "ssw0rd", "!"], ""),
+        ("passwd='correct horse & battery!' ok", ["correct", "horse", "&", "battery", "!"], "' ok"),
+        ('{"token":"abcdefgh&1","user":"bob"}', ["abcdefgh", "&", "1"], '","user":"bob"}'),
+        ("https://example.org/?token=abcdef12&password='my pass!phrase' end", ["abcdef", "my", "pass", "!", "phrase"], "' end"),
+    ]
+    table = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(cases)], "doc_id long, text string")
+    masked = by_id(mask_secrets(table))
+    for i, (text, gone, rest) in enumerate(cases):
+        assert not [part for part in gone if part in masked[i].text], masked[i].text
+        assert "[secret][secret]" not in masked[i].text
+        assert text[max(end for _, _, end in known_spans(text)):] == rest
+
+
+def test_field_adds_what_patterns_leave_open():
+    # A made-up run of two credentials of which a pattern knows the first.
+    text = 'key "0123456789abcdef01234567" Xk9#mQ2!vL8 end'
+    known = known_spans(text)
+    assert known == [(5, 2, 29)]
+    assert with_field(text, known, [(4, 30)]) == known
+    assert with_field(text, known, [(4, 42)]) == [*known, (31, 3, 42)]
+
+
 def test_token_counts_equal_library(docs, real):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
