@@ -1,18 +1,20 @@
-"""Find licence notices in documents, altered ones included, by voting on alignment diagonals."""
+"""Find licence notices in documents, altered ones included, by aligning word grams with templates."""
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from marketflow.llm import text_arrays as ta
 from marketflow.llm.tables import keep, small_text_batches
 
 GRAM = 3                 # words per rolling hash
-DRIFT = 2                # words inserted or lost between parts of one notice
+STRETCH = 2              # a notice takes less than so many times the words of its template
 COVERAGE = 0.6           # share of a template's grams that a notice must show
 
 # Phrases that name a licence wherever their words stand together.
@@ -55,12 +57,45 @@ def template_grams(spark, templates: list[tuple[str, str]]) -> DataFrame:
     return spark.createDataFrame(rows, "gram long, template int, place int, grams int")
 
 
+def longest_rise(places: np.ndarray) -> tuple[int, int, int]:
+    """Length of the longest rising subsequence, and the index of its first and last item."""
+    tops, begins, best = [], [], (0, 0, 0)      # lowest end of a rise of each length, and where that rise begins
+    for i, place in enumerate(places.tolist()):
+        k = bisect_left(tops, place)
+        begin = begins[k - 1] if k else i
+        tops[k:k + 1], begins[k:k + 1] = [place], [begin]
+        if k == best[0]:
+            best = (k + 1, begin, i)
+    return best
+
+
+def passages(at: np.ndarray, place: np.ndarray, grams: int) -> list[tuple[int, int, float]]:
+    """First word, last word and coverage of every passage that shows enough of a template of ``grams`` grams.
+
+    Grams at the words ``at`` (sorted) equal those at ``place`` of the template.  A passage shows
+    them in the template's order; other words may stand anywhere between them.
+    """
+    need = math.ceil(COVERAGE * grams - 1e-9)
+    ends = np.searchsorted(at, at + STRETCH * (grams + GRAM) - GRAM + 1)
+    found, i = [], 0
+    while i < len(at):
+        shown, begin, last = longest_rise(place[i:ends[i]])
+        if shown < need:
+            i = int(np.searchsorted(ends, ends[i] + need - shown))      # every further gram adds one at most
+        elif begin:
+            found += passages(at[i:i + begin], place[i:i + begin], grams)
+            i += begin
+        else:
+            found.append((int(at[i]), int(at[i + last]) + GRAM - 1, shown / grams))
+            i += last + 1
+    return found
+
+
 def notice_spans(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
     """Passages that follow a template: ``row``, ``template``, ``first``, ``last`` word and ``coverage``.
 
-    ``docs`` has ``row`` and ``text``.  Each gram of a document that a template also has
-    votes for the offset between both places.  Neighbouring offsets whose places follow
-    each other are one passage, and it counts if it shows enough of the template.
+    ``docs`` has ``row`` and ``text``.  The grams that a document shares with a template are
+    gathered per document and template, and ``passages`` aligns them.
     """
     def grams(batches):
         for batch in batches:
@@ -77,17 +112,24 @@ def notice_spans(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame
     hits = keep(docs.select("row", "text").mapInArrow(grams, "row long, grams array<long>")
                 .select("row", F.posexplode("grams").alias("at", "gram")).join(known, "gram")
                 .select("row", "template", "at", "place", "grams").distinct(), "notices")
-    lines = hits.withColumn("offset", F.col("at") - F.col("place")).groupBy("row", "template", "offset", "grams").agg(
-        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("votes"))
-    order = Window.partitionBy("row", "template").orderBy("offset", "first")
-    new = F.coalesce(F.col("offset") - F.lag("offset").over(order) > DRIFT, F.lit(True)).cast("int")
-    return (lines.withColumn("new", new).withColumn("passage", F.sum("new").over(order))
-            .groupBy("row", "template", "passage", "grams").agg(
-                F.min("first").alias("first"), (F.max("last") + GRAM - 1).alias("last"), F.sum("votes").alias("votes"))
-            .withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / F.col("grams")))
-            .where(F.col("coverage") >= COVERAGE)
-            .where(F.col("last") - F.col("first") < (F.col("grams") + GRAM) * 2)
-            .select("row", "template", "first", "last", "coverage"))
+
+    def align(batches):
+        for batch in batches:
+            rows, flat = [], batch.column(3).flatten()
+            at, place = (flat.field(i).to_numpy(zero_copy_only=False) for i in range(2))
+            ends = np.cumsum(batch.column(3).value_lengths().to_numpy(zero_copy_only=False))
+            for row, template, grams, begin, end in zip(*(batch.column(i).to_pylist() for i in range(3)),
+                                                        [0, *ends[:-1]], ends):
+                order = begin + np.lexsort((-place[begin:end], at[begin:end]))      # of one word's places, use one
+                rows += [(row, template, *passage) for passage in passages(at[order], place[order], grams)]
+            columns = zip(*rows) if rows else [[]] * 5
+            types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.float64()]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
+                                  ["row", "template", "first", "last", "coverage"])
+
+    return (hits.groupBy("row", "template", "grams").agg(F.collect_list(F.struct("at", "place")).alias("hits"))
+            .where(F.size("hits") >= F.col("grams") * COVERAGE - 1e-9)
+            .mapInArrow(align, "row long, template int, first int, last int, coverage double"))
 
 
 def phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:

@@ -94,6 +94,17 @@ def test_licences(docs, real):
     assert by_id(scan_licenses(docs))[18].labels == "mit"     # one word was put into the notice
 
 
+def test_notices_with_words_put_in(spark):
+    start, end = "Redistribution and use in source and binary forms,", "with or without modification, are permitted"
+    whole = f"{start} {end}"
+    texts = [f"{start} for any purpose, {end}", f"{whole}. {whole}", f"{start} {BASE} {BASE} {end}", f"{end} {start}",
+             f"source and binary {BASE[:60]} {whole}", f"{start} for any use in source or other form, {end}"]
+    found = by_id(scan_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")))
+    assert [found[i].labels for i in range(6)] == ["bsd", "bsd", "", "", "bsd", "bsd"]
+    assert [round(found[i].score, 2) for i in range(6)] == [0.83, 1.0, 0.0, 0.0, 1.0, 0.83]
+    assert [[(n.first, n.last) for n in found[i].notices or []] for i in (0, 1)] == [[(0, 16)], [(0, 13), (14, 27)]]
+
+
 def test_toxicity_on_held_out_labels(spark, data_root, docs):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
