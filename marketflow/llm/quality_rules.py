@@ -141,6 +141,24 @@ def choose_threshold(sample: DataFrame, ratios: np.ndarray) -> float:
     return float(bins["bin"].to_numpy()[np.argmax(np.where(allowed, caught - lost, -1))] * SCORE_STEP)
 
 
+def learned_rules(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """Log ratio per bucket and the lowest score to keep."""
+    small_text_batches(docs)
+    sample = labelled_sample(docs, labels)
+    ratios = likeness_ratios(sample)
+    return ratios, choose_threshold(sample, ratios)
+
+
+def verdicts(texts: pa.Array, ratios: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
+    """Measures, ``score``, ``base_failed`` and ``kept`` of every text."""
+    parts = [text_measures(data, offsets) | {"score": gram_scores(data, offsets, ratios)}
+             for _, data, offsets in ta.slices(texts)]
+    out = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    out["base_failed"] = (out["n_words"] < 50) | (out["n_repeat_words"] * 100 > out["n_words"] * 50)
+    out["kept"] = ~out["base_failed"] & (out["score"] >= threshold)
+    return out
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Measure and judge every document of ``docs`` (``doc_id``, ``text``).
 
@@ -149,24 +167,27 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``score``, ``base_failed`` (under 50 words, or over half of them in repeated
     3-word windows) and ``kept``.  Null and blank texts have no words and fail.
     """
-    small_text_batches(docs)
-    sample = labelled_sample(docs, labels)
-    ratios = likeness_ratios(sample)
-    threshold = choose_threshold(sample, ratios)
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    rules = learned_rules(docs, labels)
+
+    def judge(batches):
+        for batch in batches:
+            if batch.num_rows:
+                found = verdicts(batch.column(1), *rules)
+                yield pa.record_batch([batch.column(0), *map(pa.array, found.values())], ["doc_id", *found])
 
-    def measure(batches):
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        judge, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+               "score double, base_failed boolean, kept boolean")
+
+
+def kept_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose own text ``judge_quality`` keeps, whatever their ids."""
+    rules = learned_rules(docs, labels)
+    at = docs.columns.index("text")
+
+    def choose(batches):
         for batch in batches:
-            parts = [(text_measures(data, offsets), gram_scores(data, offsets, ratios))
-                     for _, data, offsets in ta.slices(batch.column(1))]
-            if parts:
-                yield pa.record_batch(
-                    [batch.column(0), *[pa.array(np.concatenate([m[name] for m, _ in parts]), pa.int64())
-                                        for name in names],
-                     pa.array(np.concatenate([s for _, s in parts]))], ["doc_id", *names, "score"])
-
-    measured = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        measure, "doc_id long, " + ", ".join(f"{name} long" for name in names) + ", score double")
-    failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
-    return measured.withColumn("base_failed", failed).withColumn(
-        "kept", ~failed & (F.col("score") >= F.lit(threshold)))
+            if batch.num_rows:
+                yield batch.filter(pa.array(verdicts(batch.column(at), *rules)["kept"]))
+
+    return docs.mapInArrow(choose, docs.schema)

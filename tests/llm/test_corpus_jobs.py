@@ -316,3 +316,26 @@ def test_pipeline_keeps_columns_and_packs(spark, data_root):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, table, folder).columns == table.columns
     assert corpus_pipeline.run(spark, folder).where("length > 0").count() > 0
+
+
+def test_pipeline_stages_on_repeated_and_missing_ids(spark, data_root):
+    import corpus_pipeline
+    folder = os.path.join(data_root, "sf0.001")
+    good = " ".join(f"word{i}" for i in range(60))
+    other = " ".join(f"term{i}" for i in range(60))
+    third = " ".join(f"name{i}" for i in range(60))
+    stage = lambda f, rows: sorted(map(tuple, f(spark, spark.createDataFrame(rows, "doc_id long, text string"), folder)
+                                       .collect()), key=str)
+    rows = [(1, good), (1, good), (2, good + " more"), (None, good), (2, other), (None, third), (None, third), (4, ""), (5, None)]
+    assert stage(corpus_pipeline.one_per_group, rows) == sorted(
+        [(1, good), (2, other), (None, third), (4, ""), (5, None)], key=str)
+
+    documents = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
+    best = judge_quality(documents, labels).where("kept").orderBy(F.desc("score")).first().doc_id
+    text = documents.where(F.col("doc_id") == best).first().text
+    odd = spark.createDataFrame([(-1, text), (-1, "too short"), (None, "too short"), (None, text)],
+                                "doc_id long, text string")
+    docs = documents.select("doc_id", "text").union(odd)
+    left = corpus_pipeline.good_documents(spark, docs, folder).where("doc_id is null or doc_id < 0").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(-1, text), (None, text)], key=str)
