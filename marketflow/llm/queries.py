@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketflow.llm.collocations import find_collocations
 from marketflow.llm.jaccard_join import similar_groups
+from marketflow.llm.lexical_search import search
 from marketflow.llm.license_scan import scan_licenses
 from marketflow.llm.nearest_vectors import nearest_vectors
 from marketflow.llm.packing import pack_documents
@@ -17,6 +19,7 @@ from marketflow.llm.source_mix import mix_rates
 from marketflow.llm.token_counts import count_tokens
 from marketflow.llm.toxicity import score_toxicity
 from marketflow.llm.url_rules import judge_urls
+from marketflow.llm.warc_archives import archived_pages
 from marketflow.sources.tables import read_table
 
 # Site rules: host, start of the path, verdict.
@@ -98,3 +101,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes from every document, and its source's target."""
     return mix_rates(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in the WARC archives says, after all pages were written to them."""
+    return archived_pages(read_table(spark, data_dir, "pages"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, to see where test texts leaked."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=20)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return find_collocations(read_table(spark, data_dir, "documents"))
