@@ -41,11 +41,18 @@ def utc_day(col: Column) -> Column:
 def whole_json(col: Column, item: str) -> Column:
     """The JSON value of type ``item`` that makes up the whole text; null for anything else.
 
-    Parsing stops at the end of the first value, so the text is read as the only element of an
-    array: anything before or after the value then breaks the parse.
+    Parsing stops at the end of the first value, so the text is read twice: as the only element of
+    an array and as the only field of an object.  Text after the value, closing brackets included, breaks
+    one of the two.
     """
     items = F.from_json(F.concat(F.lit("["), col, F.lit("]")), f"array<{item}>")
-    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+    field = F.from_json(F.concat(F.lit('{"value":'), col, F.lit("}")), f"struct<value:{item}>")
+    return F.when((F.size(items) == 1) & field["value"].isNotNull(), F.get(items, F.lit(0)))
+
+
+def is_json(col: Column) -> Column:
+    """Whether the whole text is one JSON value, ``null`` included."""
+    return whole_json(col, "string").isNotNull() | F.coalesce(col.rlike(r"^[ \t\r\n]*null[ \t\r\n]*$"), F.lit(False))
 
 
 def exact_product(a: Column, b: Column) -> Column:

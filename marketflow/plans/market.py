@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketflow.operators import bars as B
 from marketflow.operators import features as FT
+from marketflow.operators import refresh as R
 from marketflow.operators import series as S
 from marketflow.operators.incremental import extend_bars as _extend_bars
 from marketflow.schemas import (BAR_COLUMNS, CANDLE_COLUMNS, FEATURE_COLUMNS, HORIZONS,
@@ -20,6 +21,7 @@ from marketflow.schemas import (BAR_COLUMNS, CANDLE_COLUMNS, FEATURE_COLUMNS, HO
 from marketflow.session import run_dir
 from marketflow.sources import klines as K
 from marketflow.sources import sinks
+from marketflow.sources.cycles import CycleStore
 from marketflow.sources.tables import candles as clean_candles
 from marketflow.sources.tables import read_table
 from marketflow.functions.scalar import epoch_s_to_ts, iso_utc
@@ -269,3 +271,15 @@ def training_snapshot(spark, data_dir, horizon: int = 5, coins="*", store=None,
     return sinks.csv_snapshot(
         lambda: training_set(spark, data_dir, horizon, coins, threshold=threshold),
         path, training_set_schema(), spark)
+
+
+def market_refresh(spark, data_dir, threshold=DEFAULT_THRESHOLD, horizons=HORIZONS, store=None) -> DataFrame:
+    """One refresh cycle over the landed pages: rows each coin gained, its newest candle and its last bar.
+
+    A new ``store`` is first set up from the landed candles.
+    """
+    tables = CycleStore(spark, _store(spark, "market_refresh", store))
+    if tables.cycle == 0:
+        R.set_up(tables, clean_candles(spark, data_dir), threshold, horizons)
+    return R.refresh(tables, read_table(spark, data_dir, "kline_pages"), threshold, horizons).select(
+        "coin", "new_candles", "new_bars", *[f"new_features_{a}" for a in horizons], "last_open_time", "last_idx")

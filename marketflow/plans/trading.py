@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketflow.operators import equity
 from marketflow.operators import features as FT
 from marketflow.operators import ledger as L
 from marketflow.operators import signals as SG
+from marketflow.operators import walk_forward as WF
 from marketflow.plans.market import bars_table
 from marketflow.schemas import CONFIG_PARAMS, DEFAULT_THRESHOLD, HORIZONS
 from marketflow.session import run_dir
 from marketflow.sources import sinks
-from marketflow.sources.tables import read_table
+from marketflow.sources.tables import first_stored, read_table
 
 NOISE_LEVELS = (0.0, 0.01, 0.05, 0.1)
 
@@ -72,6 +74,15 @@ def net_worth(spark, data_dir, at=None, initial_balance=1000.0, fee=0.001, store
                        at, initial_balance, fee)
 
 
+def equity_curve(spark, data_dir, initial_balance=1000.0, fee=0.001, store=None) -> DataFrame:
+    """Hourly net worth and drawdown of every account up to the last fill."""
+    root = _store(spark, "equity_curve", store)
+    latest = F.coalesce(F.max("ts"), F.timestamp_seconds(F.lit(0)))
+    until = read_table(spark, data_dir, "wallet_fills").agg(latest).first()[0]
+    return equity.equity_curve(_fills(spark, data_dir, root), read_table(spark, data_dir, "price_marks"),
+                               until, initial_balance, fee)
+
+
 # ------------------------------------------------------------- signals
 
 def trade_signals(spark, data_dir, pred_col="pred_5", store=None) -> DataFrame:
@@ -165,3 +176,9 @@ def evolution_search(spark, data_dir, rounds: int = 3, population: int = 20, see
     for w in winners[1:]:
         out = out.unionByName(w)
     return out.select("round", "rank", "config_id", "net_worth", *CONFIG_PARAMS)
+
+
+def walk_forward_rules(spark, data_dir, pred_col="pred_5") -> DataFrame:
+    """The best rule configuration of each day of stored predictions, tested on the day after."""
+    stored = first_stored(read_table(spark, data_dir, "stored_predictions"), ["coin", "idx"])
+    return WF.walk_forward(stored, configs(spark, data_dir), pred_col)

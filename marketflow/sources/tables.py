@@ -18,6 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def first_stored(table: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys``, the one stored first (lowest ``row_id``), without that number."""
+    values = [c for c in table.columns if c not in (*keys, "row_id")]
+    return table.groupBy(*keys).agg(F.min_by(F.struct(*values), "row_id").alias("v")).select(*keys, "v.*")
+
+
 def landed_candles(minute_candles: DataFrame) -> DataFrame:
     """One row per (coin, open_time) from everything landed; the first landing wins.
 
