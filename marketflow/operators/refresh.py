@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from marketflow.operators import features as FT
 from marketflow.operators.bars import dollar_bars
 from marketflow.operators.incremental import extend_bars
+from marketflow.operators.indicators import MA_SIZES
 from marketflow.schemas import BAR_SCHEMA, CANDLE_SCHEMA, DEFAULT_THRESHOLD, FEATURE_SCHEMA, HORIZONS
 from marketflow.sources.cycles import CycleStore
 from marketflow.sources.klines import new_candles
@@ -41,11 +42,22 @@ def cycle_report(before: DataFrame, candles: DataFrame, bars: DataFrame, feature
                            .cast(f.dataType).alias(f.name) for f in schema])
 
 
+def no_features(bars: DataFrame) -> DataFrame:
+    return bars.sparkSession.createDataFrame([], FEATURE_SCHEMA)
+
+
+def reached(bars: DataFrame, horizons) -> list[int]:
+    """Horizons for which some coin has enough bars for a labelled feature row; the others need no plan."""
+    last = bars.agg(F.max("idx")).first()[0]
+    return [a for a in horizons if last is not None and last >= (MA_SIZES[-1] + 1) * a]
+
+
 def set_up(store: CycleStore, candles: DataFrame, threshold: float = DEFAULT_THRESHOLD, horizons=HORIZONS) -> DataFrame:
     """First cycle: store clean candles with all their bars and feature rows."""
     candles = store.add("candles", candles)
     bars = store.add("bars", dollar_bars(candles, threshold))
-    features = store.add("features", FT.feature_table(bars, horizons))
+    within = reached(bars, horizons)
+    features = store.add("features", FT.feature_table(bars, within) if within else no_features(bars))
     return store.commit(cycle_report(store.last_commit(report_schema(horizons)), candles, bars, features, horizons))
 
 
@@ -75,7 +87,8 @@ def refresh(store: CycleStore, pages: DataFrame, threshold: float = DEFAULT_THRE
     last_bars = state.where("last_idx is not null").select("coin", F.col("last_idx").alias("idx"), F.col("last_end_time").alias("end_time"))
     bars = store.add("bars", extend_bars(last_bars, needed_candles(store, state, fresh), threshold))
     grown = bars.select("coin").distinct()
-    own = lambda table, schema: store.with_new(table, schema).join(grown, "coin", "left_semi")
+    own = lambda rows: rows.join(grown, "coin", "left_semi")
+    within = reached(bars, horizons)
     features = store.add("features", FT.extend_features(
-        own("bars", BAR_SCHEMA), store.stored("features", FEATURE_SCHEMA).join(grown, "coin", "left_semi"), horizons))
+        own(store.with_new("bars", BAR_SCHEMA)), own(store.stored("features", FEATURE_SCHEMA)), within) if within else no_features(bars))
     return store.commit(cycle_report(state, fresh, bars, features, horizons))
