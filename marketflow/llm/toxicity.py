@@ -56,23 +56,25 @@ def passages(places: np.ndarray, scores: np.ndarray, rest: float = REST) -> list
 
     Every word in between scores ``rest``.  Each passage keeps the running total before and
     after it; a new one joins the nearest earlier passage that started lower and ended lower.
+    Each passage also keeps the number of the nearest one before it that started lower, so that the
+    search skips all between and takes linear time in total.
     """
-    found: list[tuple[float, float]] = []
+    found: list[tuple[float, float, int]] = []
     total, at = 0.0, -1
     for place, score in zip(places.tolist(), scores.tolist()):
         low = total + rest * (place - at - 1)
         total, at = low + score, place
-        high = total
+        high, j = total, len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][0] >= low:
-                j -= 1
+                j = found[j][2]
             if j < 0 or found[j][1] >= high:
-                found.append((low, high))
+                found.append((low, high, j))
                 break
-            low = found[j][0]
+            low, _, before = found[j]
             del found[j:]
-    return [high - low for low, high in found]
+            j = before
+    return [high - low for low, high, _ in found]
 
 
 def surprise(data: np.ndarray, offsets: np.ndarray, model: ToxicModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -116,6 +116,12 @@ def test_toxicity_on_held_out_labels(spark, data_root, docs):
     assert unlabelled.count() == docs.count() and unlabelled.where("score <> 0").isEmpty()
 
 
+def test_passages_of_a_text_with_very_many_hits():
+    """Every hit lies far from the others, so each is a passage of its own."""
+    places = np.arange(200_000) * 50
+    assert passages(places, np.ones(len(places)), -0.25) == pytest.approx([1.0] * len(places))
+
+
 def test_passages_equal_recursive_definition():
     def split(scores):
         if not len(scores) or max(scores) <= 0:
