@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketflow.operators import bars as B
 from marketflow.operators import features as FT
 from marketflow.operators import refresh as R
+from marketflow.operators import repair as RP
 from marketflow.operators import series as S
 from marketflow.operators.incremental import extend_bars as _extend_bars
 from marketflow.schemas import (BAR_COLUMNS, CANDLE_COLUMNS, FEATURE_COLUMNS, HORIZONS,
@@ -23,6 +24,7 @@ from marketflow.sources import klines as K
 from marketflow.sources import sinks
 from marketflow.sources.cycles import CycleStore
 from marketflow.sources.tables import candles as clean_candles
+from marketflow.sources.tables import landed_candles as first_landed
 from marketflow.sources.tables import read_table
 from marketflow.functions.scalar import epoch_s_to_ts, iso_utc
 
@@ -283,3 +285,15 @@ def market_refresh(spark, data_dir, threshold=DEFAULT_THRESHOLD, horizons=HORIZO
         R.set_up(tables, clean_candles(spark, data_dir), threshold, horizons)
     return R.refresh(tables, read_table(spark, data_dir, "kline_pages"), threshold, horizons).select(
         "coin", "new_candles", "new_bars", *[f"new_features_{a}" for a in horizons], "last_open_time", "last_idx")
+
+
+def repair_history(spark, data_dir, cut="2025-02-03T01:00:00Z", threshold=DEFAULT_THRESHOLD, horizons=HORIZONS, store=None) -> DataFrame:
+    """Feature rows that change once candles which landed after ``cut`` are taken in.
+
+    A new ``store`` is first set up from what had landed by then; with nothing late to store, no row is returned.
+    """
+    tables = CycleStore(spark, _store(spark, "repair_history", store))
+    history = read_table(spark, data_dir, "candle_history")
+    if tables.cycle == 0:
+        RP.set_up(tables, first_landed(history.where(F.col("ingested_at") <= F.lit(cut).cast("timestamp"))), threshold, horizons)
+    return RP.repair(tables, first_landed(history), threshold, horizons)

@@ -38,8 +38,12 @@ class CycleStore:
         write_batch(rows, f"{self.root}/{table}", self.cycle)
         return read_batch(self.spark, f"{self.root}/{table}", rows.schema, self.cycle)
 
+    def latest(self, table: str, schema: T.StructType) -> DataFrame:
+        """Rows of the last committed cycle alone, for tables that each cycle writes whole."""
+        return read_batch(self.spark, f"{self.root}/{table}", schema, self.cycle - 1)
+
     def last_commit(self, schema: T.StructType) -> DataFrame:
-        return read_batch(self.spark, f"{self.root}/{COMMITS}", schema, self.cycle - 1)
+        return self.latest(COMMITS, schema)
 
     def commit(self, report: DataFrame) -> DataFrame:
         """Make this cycle's rows count; ``report`` is kept with the commit and returned."""
