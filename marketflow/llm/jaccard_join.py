@@ -24,11 +24,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.llm import text_arrays as ta
-from marketflow.llm.tables import components, keep, perhaps_in, small_text_batches
+from marketflow.llm.tables import Scratch, components, keep, perhaps_in, small_text_batches
 
 TABLE_BITS = 22          # slots of the frequency table: 4 MB when broadcast, whatever the corpus
 TABLE_PARTS = 64         # parts in which the tables of all tasks are added up
@@ -205,22 +205,24 @@ def fronts_allow(percent: int):
     return small | ((F.col("p.n") - alone("p") >= need) & (F.col("q.n") - alone("q") >= need))
 
 
-def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, first: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of set fingerprints whose whole sets are similar enough.
 
-    The short front parts rule out most pairs, so few whole sets are moved.
+    ``first`` names one document of each set, so that copies are not moved.  The short front parts rule out most pairs, so few whole sets are moved.
     """
+    scratch = Scratch()
     members = lambda df: df.select(F.col("a").alias("set")).union(df.select("b")).distinct()
-    pairs = keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                 .distinct(), "pairs")
+    pairs = scratch.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                         .distinct(), "pairs")
     known = sets.select("doc_id", "set", "n", "keys").where("doc_id is not null")
-    fronts = keep(perhaps_in(known, members(pairs), "set").join(members(pairs), "set")
-                  .groupBy("set").agg(F.min_by(F.struct("doc_id", "n", "keys"), "doc_id").alias("f"))
-                  .select("set", "f.*"), "fronts")
-    pairs = keep(pairs.join(fronts.alias("p"), F.col("a") == F.col("p.set"))
-                 .join(fronts.alias("q"), F.col("b") == F.col("q.set"))
-                 .where(fronts_allow(percent)).select("a", "b"), "pairs")
-    holders = keep(fronts.select("doc_id", "set").join(members(pairs), "set"), "holders")
+    wanted = scratch.keep(members(pairs).join(first, "set").select("doc_id", "set"), "wanted")
+    fronts = scratch.keep(perhaps_in(known, wanted, "doc_id").join(wanted, ["doc_id", "set"])
+                          .groupBy("set").agg(F.min_by(F.struct("doc_id", "n", "keys"), "doc_id").alias("f"))
+                          .select("set", "f.*"), "fronts")
+    pairs = scratch.keep(pairs.join(fronts.alias("p"), F.col("a") == F.col("p.set"))
+                         .join(fronts.alias("q"), F.col("b") == F.col("q.set"))
+                         .where(fronts_allow(percent)).select("a", "b"), "pairs")
+    holders = scratch.keep(fronts.select("doc_id", "set").join(members(pairs), "set"), "holders")
 
     def rebuild(batches):
         for batch in batches:
@@ -234,15 +236,17 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent
             ], ["doc_id", "set", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    whole = keep(perhaps_in(texts, holders, "doc_id", rebuild, "doc_id long, set long, shingles array<long>")
-                 .join(holders, ["doc_id", "set"]).select("set", "shingles"), "sets")
+    whole = scratch.keep(perhaps_in(texts, holders, "doc_id", rebuild, "doc_id long, set long, shingles array<long>")
+                         .join(holders, ["doc_id", "set"]).select("set", "shingles"), "sets")
     left = whole.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
     right = whole.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
-    return keep(pairs.join(left, "a").join(right, "b")
-                .select("a", "b", both.alias("both"), (F.size("x") + F.size("y")).alias("sum"))
-                .where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * percent)
-                .select("a", "b").distinct(), "verified")
+    links = keep(pairs.join(left, "a").join(right, "b")
+                 .select("a", "b", both.alias("both"), (F.size("x") + F.size("y")).alias("sum"))
+                 .where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * percent)
+                 .select("a", "b").distinct(), "verified")
+    scratch.clear()
+    return links
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -258,18 +262,20 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     small_text_batches(docs)
     sets = keep(described(docs, n, percent), "shingles")
     named = sets.where("doc_id is not null and set is not null")
-    entries = named.select("set", "n", F.arrays_zip("keys", "skipped").alias("z")).select(
-        "set", "n", F.explode("z").alias("z")).select(
+    # Equal sets are one from here on: few rows but the first of each set are looked up or moved.
+    first = keep(named.groupBy("set").agg(F.min("doc_id").alias("doc_id")), "first_rows")
+    entries = perhaps_in(named, first, "doc_id").select("set", "n", F.explode(F.arrays_zip("keys", "skipped")).alias("z")).select(
         F.col("z.keys").alias("key"), "set", F.col("n").cast("int").alias("n"), F.col("z.skipped").alias("skip"))
-    shared = entries.groupBy("key").agg(F.min("set").alias("lo"), F.max("set").alias("hi")).where(
-        "lo <> hi").select("key")
-    entries = keep(entries.join(shared, "key", "left_semi").distinct(), "entries")
+    # A window finds the lists with several sets while moving the entries only once.
+    same_key = Window.partitionBy("key")
+    entries = keep(entries.withColumn("lo", F.min("set").over(same_key)).withColumn("hi", F.max("set").over(same_key))
+                   .where("lo <> hi").select("key", "set", "n", "skip").distinct(), "entries")
 
     # Members against the most typical member of each list: the one with the fewest rarer shingles.
     hubs = entries.groupBy("key").agg(F.min(F.struct("skip", "set", "n")).alias("h")).select("key", "h.*")
     pairs = entries.alias("e").join(hubs.alias("h"), "key").where(may_link("e", "h", percent)).select(
         F.col("e.set").alias("a"), F.col("h.set").alias("b"))
-    links = verified(pairs, docs, sets, n, percent)
+    links = verified(pairs, docs, sets, first, n, percent)
     groups = components(links)
 
     # Members still apart from the list's main group, against members of other groups whose
@@ -290,7 +296,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     rest = apart.alias("x").join(others.alias("y"), ["key", "class"]).where(
         (F.col("x.root") != F.col("y.root")) & may_link("x", "y", percent)).select(
         F.col("x.set").alias("a"), F.col("y.set").alias("b"))
-    more = verified(rest, docs, sets, n, percent)
+    more = verified(rest, docs, sets, first, n, percent)
     if not more.isEmpty():
         groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 

@@ -25,6 +25,27 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, run_dir(df.sparkSession, name))
 
 
+class Scratch:
+    """Written tables of one step, deleted together once its result is written."""
+
+    def __init__(self) -> None:
+        self.written: list[tuple[DataFrame, str]] = []
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Like ``keep``, until ``clear``."""
+        path = run_dir(df.sparkSession, name)
+        self.written.append((df, path))
+        return write_table(df, path)
+
+    def clear(self) -> None:
+        """Delete the tables written so far; nothing that is still to be computed may read them."""
+        for df, path in self.written:
+            context = df.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        self.written = []
+
+
 def bounded_sample(df: DataFrame, rows: int, most: int, *keys: str) -> DataFrame:
     """About ``most`` of the ``rows`` rows of ``df``, chosen by a hash of ``keys``; all when there are fewer.
 
@@ -78,8 +99,9 @@ def components(links: DataFrame) -> DataFrame:
     smallest node it knows, so long chains shrink in few rounds.  Only minimums
     are aggregated, so a node with very many links is never held in one task.
     """
-    edges = keep(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                 .where("u <> v").distinct(), "links")
+    scratch = Scratch()
+    edges = scratch.keep(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                         .where("u <> v").distinct(), "links")
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -90,7 +112,10 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(low, "u").select(F.explode(F.array(
             F.struct(F.col("u"), F.col("m").alias("v")),
             F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-        edges = keep(small.select("e.u", "e.v").where("u <> v").distinct(), "links")
+        following = Scratch()
+        edges = following.keep(small.select("e.u", "e.v").where("u <> v").distinct(), "links")
+        scratch.clear()
+        scratch = following
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
