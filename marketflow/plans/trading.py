@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketflow.operators import equity
 from marketflow.operators import features as FT
 from marketflow.operators import ledger as L
+from marketflow.operators import profit
 from marketflow.operators import signals as SG
 from marketflow.operators import walk_forward as WF
 from marketflow.plans.market import bars_table
@@ -74,6 +75,13 @@ def net_worth(spark, data_dir, at=None, initial_balance=1000.0, fee=0.001, store
                        at, initial_balance, fee)
 
 
+def profit_statement(spark, data_dir, fee=0.001, store=None) -> DataFrame:
+    """Realised and open profit of every account per coin, up to the last fill."""
+    root = _store(spark, "profit_statement", store)
+    at = read_table(spark, data_dir, "wallet_fills").agg(F.max("ts")).first()[0]
+    return profit.profit_statement(_fills(spark, data_dir, root), read_table(spark, data_dir, "price_marks"), at, fee)
+
+
 def equity_curve(spark, data_dir, initial_balance=1000.0, fee=0.001, store=None) -> DataFrame:
     """Hourly net worth and drawdown of every account up to the last fill."""
     root = _store(spark, "equity_curve", store)
