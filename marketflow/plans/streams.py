@@ -1,16 +1,14 @@
 """Streaming jobs over the landed tables, run until the available input is processed.
 
-Each job reads its table from ``data_dir`` as a file stream (one micro-batch
-per file, ``max_files`` per trigger), processes everything available, closes
-what the end of input completes, and returns the table it maintained.  Pass
+Each job reads its table from ``data_dir`` as a file stream, processes
+everything available (in micro-batches of about ``batch_bytes``, if given),
+closes what the end of input completes, and returns the table it maintained.  Pass
 ``store`` to keep state between runs: a second run resumes from the
 checkpoint and adds nothing for input it has already seen.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.schemas import BAR_SCHEMA, CANDLE_SCHEMA, DEFAULT_THRESHOLD, FEATURE_SCHEMA, HORIZONS
@@ -19,20 +17,15 @@ from marketflow.sources.tables import candles as clean_candles
 from marketflow.streaming import pipeline as P
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A landed table read as a file stream, whether it is a file, several files or a folder of parts."""
-    path = f"{data_dir.rstrip('/')}/{name}*.parquet"
-    return (spark.readStream.schema(spark.read.parquet(path).schema)
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(path))
-
+def table_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """A landed table read as a file stream, whether it is a file, several files or a folder of parts.
 
-def _watermark(query):
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc)
+    Spark takes files by modification time, in any order where times are equal.  Without ``batch_bytes`` all
+    waiting files share a micro-batch, so their order doesn't matter and its fixed cost is paid once.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}*.parquet"
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
+    return (stream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else stream).parquet(path)
 
 
 def stream_candles(spark, data_dir, store=None, source_dir=None) -> DataFrame:
@@ -46,24 +39,22 @@ def stream_candles(spark, data_dir, store=None, source_dir=None) -> DataFrame:
 
 
 def stream_tick_candles(spark, data_dir, lateness: str = P.DEFAULT_TICK_LATENESS, store=None,
-                        source_dir=None, close: bool = True) -> DataFrame:
+                        source_dir=None, close: bool = True, batch_bytes: int | None = None) -> DataFrame:
     """One-minute candles from the trade stream, each emitted once the watermark passes it."""
     root = store or run_dir(spark, "stream_tick_candles")
-    src = source_dir or data_dir
-    q = P.tick_candles(table_stream(spark, src, "trade_ticks"), f"{root}/candles",
-                       f"{root}/checkpoint", lateness)
+    ticks = table_stream(spark, source_dir or data_dir, "trade_ticks", batch_bytes)
+    q = P.tick_candles(ticks, root, f"{root}/checkpoint", lateness)
     q.awaitTermination()
     if close:
-        ticks = spark.read.parquet(f"{src}/trade_ticks*.parquet")
-        P.close_tick_candles(spark, ticks, f"{root}/candles", _watermark(q))
+        P.close_tick_candles(spark, ticks.schema, root)
     return P.read_table(spark, f"{root}/candles", CANDLE_SCHEMA)
 
 
 def stream_bars(spark, data_dir, threshold=DEFAULT_THRESHOLD, store=None, source_dir=None,
-                close: bool = True) -> DataFrame:
+                close: bool = True, batch_bytes: int | None = None) -> DataFrame:
     """Dollar bars from the candle stream; bars are final once their candles are past lateness."""
     root = store or run_dir(spark, "stream_bars")
-    candles = table_stream(spark, source_dir or data_dir, "minute_candles")
+    candles = table_stream(spark, source_dir or data_dir, "minute_candles", batch_bytes)
     q = P.candles_to_bars(candles, root, f"{root}/checkpoint", threshold)
     q.awaitTermination()
     if close:
@@ -72,10 +63,10 @@ def stream_bars(spark, data_dir, threshold=DEFAULT_THRESHOLD, store=None, source
 
 
 def stream_features(spark, data_dir, threshold=DEFAULT_THRESHOLD, horizons=HORIZONS, store=None,
-                    source_dir=None, close: bool = True) -> DataFrame:
+                    source_dir=None, close: bool = True, batch_bytes: int | None = None) -> DataFrame:
     """Feature rows appended as the streamed bars complete their label horizons."""
     root = store or run_dir(spark, "stream_features")
-    candles = table_stream(spark, source_dir or data_dir, "minute_candles")
+    candles = table_stream(spark, source_dir or data_dir, "minute_candles", batch_bytes)
     q = P.candles_to_bars(candles, root, f"{root}/checkpoint", threshold, horizons=horizons)
     q.awaitTermination()
     if close:

@@ -57,28 +57,47 @@ def pages_to_candles(pages: DataFrame, stored: DataFrame, added: str, quarantine
 
 # ------------------------------------------------------------------ ticks
 
-def tick_candles(ticks: DataFrame, table: str, checkpoint: str,
+def _newest_minus(ticks: DataFrame, lateness: str):
+    """The watermark of the ticks seen so far: the highest ``ts`` minus the lateness allowance (null without ticks)."""
+    return F.lit(ticks.agg(F.max("ts") - F.expr(f"INTERVAL {lateness}")).first()[0])
+
+
+def _minute_end(ts: str = "ts"):
+    return F.date_trunc("minute", ts) + F.expr("INTERVAL 1 MINUTE")
+
+
+def tick_candles(ticks: DataFrame, store: str, checkpoint: str,
                  lateness: str = DEFAULT_TICK_LATENESS, trigger: dict | None = None):
-    """Start a query emitting one-minute candles once the watermark passes each minute."""
-    watermarked = (ticks.withWatermark("ts", lateness)
-                   .dropDuplicatesWithinWatermark(["trade_id"]))
-    candles = candles_from_ticks(watermarked, dedup=False)
+    """Start a query emitting one-minute candles once the watermark passes each minute.
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+    Ticks of open minutes are kept in a table, not in executor memory, so a batch may hold any amount of
+    backlog.  A repeat has its trade's ``ts``: it meets the trade in an open minute, or is late itself.
+    """
+    spark = ticks.sparkSession
 
-    return (candles.writeStream.outputMode("append").foreachBatch(step)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        waiting = read_batch(spark, f"{store}/open_ticks", ticks.schema, batch_id - 1)
+        passed = _newest_minus(waiting, lateness)
+        seen = waiting.unionByName(batch.where(passed.isNull() | (_minute_end() > passed)))
+        mark = _newest_minus(seen, lateness)
+        write_batch(candles_from_ticks(seen.where(_minute_end() <= mark)), f"{store}/candles", batch_id)
+        write_batch(seen.where(_minute_end() > mark), f"{store}/open_ticks", batch_id)
+
+    return (ticks.writeStream.foreachBatch(step)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def close_tick_candles(spark: SparkSession, ticks: DataFrame, table: str, watermark) -> None:
-    """After the input ends: emit the minutes the watermark has not passed yet."""
-    emitted = read_before(spark, table, CANDLE_SCHEMA).select("coin", "open_time")
-    cutoff = F.lit(watermark) - F.expr("INTERVAL 1 MINUTE") if watermark is not None else None
-    recent = ticks if cutoff is None else ticks.where(F.col("ts") >= cutoff)
-    rest = candles_from_ticks(recent).join(emitted, ["coin", "open_time"], "left_anti")
-    write_batch(rest, table, last_batch(spark, table) + 1)
+def close_tick_candles(spark: SparkSession, schema: T.StructType, store: str) -> None:
+    """After the input ends: emit the minutes the watermark has not passed yet.
+
+    These rows take the number of the next batch, which writes over them if more input comes.
+    """
+    streamed = last_batch(spark, f"{store}/open_ticks")
+    if last_batch(spark, f"{store}/closed") > streamed:
+        return
+    write_batch(candles_from_ticks(read_batch(spark, f"{store}/open_ticks", schema, streamed)), f"{store}/candles", streamed + 1)
+    write_batch(spark.range(1), f"{store}/closed", streamed + 1)
 
 
 # ---------------------------------------------------------- bars, features

@@ -109,3 +109,37 @@ def test_bar_stream_resumes_from_stored_bars_each_batch(spark, tmp_path):
     assert len(want) > 20
     assert not have.duplicated(key).any()
     assert have[list(want.columns)].equals(want)
+
+
+def _sorted_rows(df, keys):
+    return df.orderBy(*keys).toPandas()
+
+
+def _land_in_order(src: str, name: str, dest, parts: int, order: str) -> None:
+    """``parts`` files whose modification times follow the landing order."""
+    dest.mkdir()
+    _split_by_landing(src, name, str(dest), parts, order)
+    for k in range(parts):
+        os.utime(dest / f"{name}_{k}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+
+
+def test_tick_stream_equals_batch_candles_across_batches_and_restart(spark, data_root, tmp_path):
+    sf = os.path.join(data_root, "sf0.01")
+    _land_in_order(sf, "trade_ticks", tmp_path / "landing", 4, "received_at")
+    store = str(tmp_path / "store")
+    run = lambda: streams.stream_tick_candles(spark, sf, store=store, source_dir=str(tmp_path / "landing"), batch_bytes=1)
+    key = ["coin", "open_time"]
+    want = _sorted_rows(market.candles_from_ticks(spark, sf), key)
+    assert len(want) > 0
+    assert _sorted_rows(run(), key)[list(want.columns)].equals(want)
+    assert _sorted_rows(run(), key)[list(want.columns)].equals(want)
+
+
+def test_files_that_land_together_share_a_batch_whatever_their_order(spark, data_root, tmp_path):
+    sf = os.path.join(data_root, "sf0.01")
+    _land_in_order(sf, "trade_ticks", tmp_path / "landing", 6, "received_at")
+    for k in range(6):
+        os.utime(tmp_path / "landing" / f"trade_ticks_{k}.parquet", (1_700_000_000 - k, 1_700_000_000 - k))
+    store = str(tmp_path / "store")
+    have = streams.stream_tick_candles(spark, sf, store=store, source_dir=str(tmp_path / "landing"))
+    assert have.count() == market.candles_from_ticks(spark, sf).count() > 0
