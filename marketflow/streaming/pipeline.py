@@ -6,8 +6,9 @@
 * ``candles_to_bars``: landed candles -> dollar bars, and with ``horizons``
   also -> feature rows.  A bar is finished once its closing candle is older than the
   watermark (newest open time seen minus the lateness allowance), so no
-  earlier candle can still arrive; bars and features then continue from the
-  stored state exactly as the incremental batch jobs do.
+  earlier candle can still arrive.  Each batch leaves one begun bar per coin,
+  the candles within the allowance and, for features, the bars of the longest
+  lookback; the next batch reads only these, however long the history.
 
 Every sink is a micro-batch table (see ``streaming.tables``) and every query
 checkpoints its progress, so a stopped query resumes where it left off.
@@ -23,15 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketflow.operators import features as FT
-from marketflow.operators.incremental import extend_bars
-from marketflow.operators.series import candles_from_ticks
-from marketflow.schemas import (BAR_SCHEMA, CANDLE_COLUMNS, CANDLE_SCHEMA, DEFAULT_THRESHOLD,
-                                FEATURE_SCHEMA, HORIZONS)
+from marketflow.operators.bars import dollar_bars
+from marketflow.operators.indicators import lookback_bars
+from marketflow.operators.refresh import no_features, reached
+from marketflow.operators.series import CHUNK_MINUTES, candles_from_ticks
+from marketflow.schemas import (BAR_COLUMNS, BAR_SCHEMA, CANDLE_COLUMNS, CANDLE_SCHEMA, DEC_SQL,
+                                DEFAULT_THRESHOLD, HORIZONS)
 from marketflow.sources import klines as K
 from marketflow.sources.tables import landed_candles
 from marketflow.streaming.tables import last_batch, read_batch, read_before, write_batch
 
-DEFAULT_ALLOWANCE = dt.timedelta(days=4)       # candle lateness covered by the bar stream
+# Candle lateness covered by the bar stream: a backfill chunk may land newest minute first, and a day to spare.
+DEFAULT_ALLOWANCE = dt.timedelta(minutes=CHUNK_MINUTES, days=1)
 DEFAULT_TICK_LATENESS = "7 hours"
 
 
@@ -102,68 +106,90 @@ def close_tick_candles(spark: SparkSession, schema: T.StructType, store: str) ->
 
 # ---------------------------------------------------------- bars, features
 
-_FIRST_SEEN_SCHEMA = T.StructType([T.StructField("coin", T.StringType()),
-                                    T.StructField("first_open_time", T.TimestampType())])
+# The bar a coin has begun, rolled up into one candle, with the number of its last finished bar (null: none yet)
+# and the newest candle taken in.
+_BEGUN_SCHEMA = T.StructType([*CANDLE_SCHEMA.fields, T.StructField("last_idx", T.LongType()),
+                              T.StructField("taken_until", T.TimestampType())])
 
 
-def _land(spark, batch: DataFrame, landed: str, batch_id: int) -> None:
-    """Store the first landing of each new (coin, open_time), and each coin's earliest new minute."""
-    earlier = read_before(spark, landed, CANDLE_SCHEMA, batch_id).select("coin", "open_time")
-    fresh = landed_candles(batch).join(earlier, ["coin", "open_time"], "left_anti")
-    write_batch(fresh, landed, batch_id)
-    firsts = (read_batch(spark, landed, CANDLE_SCHEMA, batch_id)
-              .groupBy("coin").agg(F.min("open_time").alias("first_open_time")))
-    write_batch(firsts, f"{landed}_first_seen", batch_id)
+def _not_taken(candles: DataFrame, begun: DataFrame) -> DataFrame:
+    """Candles newer than those that their coin's bars already hold."""
+    return (candles.join(begun.select("coin", "taken_until"), "coin", "left")
+            .where("taken_until is null or open_time > taken_until").select(*CANDLE_COLUMNS))
 
 
-def _read_from(spark, landed: str, bars: DataFrame, batch_id: int) -> DataFrame:
-    """Landed candles up to ``batch_id`` from the earliest minute any coin still needs.
+def _waiting(spark, store: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Each coin's begun bar after ``batch_id``, and the candles that were still too new for a bar."""
+    begun = read_batch(spark, f"{store}/begun", _BEGUN_SCHEMA, batch_id)
+    return begun, _not_taken(read_batch(spark, f"{store}/candles", CANDLE_SCHEMA, batch_id), begun)
 
-    A coin with bars needs candles from its last closing candle on; a coin without
-    bars needs all of its candles, from its earliest landed minute.  The bound is one
-    timestamp, so the Parquet scan skips every older row group.
+
+def _finished(begun: DataFrame, candles: DataFrame, threshold) -> DataFrame:
+    """Bars that ``candles`` complete, continuing each coin's begun bar and numbering."""
+    bars = dollar_bars(begun.select(*CANDLE_COLUMNS).unionByName(candles), threshold)
+    return (bars.join(begun.select("coin", "last_idx"), "coin", "left")
+            .withColumn("idx", F.col("idx") + F.coalesce(F.col("last_idx") + 1, F.lit(0))).select(*BAR_COLUMNS))
+
+
+def _begun(begun: DataFrame, candles: DataFrame, finished: DataFrame) -> DataFrame:
+    """Each coin's begun bar once ``candles`` are taken in and ``finished`` bars are stored.
+
+    It starts with the candle that closed the bar before, whose notional doesn't count again.
+    """
+    last = finished.groupBy("coin").agg(F.max("idx").alias("new_idx"), F.max("end_time").alias("closed_at"))
+    taken = candles.withColumn("last_idx", F.lit(None).cast("long")).withColumn("taken_until", F.col("open_time"))
+    rest = begun.unionByName(taken).join(last, "coin", "left").where("closed_at is null or open_time >= closed_at")
+    notional = F.when(F.col("open_time") == F.col("closed_at"), F.lit(0).cast(DEC_SQL)).otherwise(F.col("quote_asset_volume"))
+    values = {"open_value": F.min_by("open_value", "open_time"), "close_value": F.max_by("close_value", "open_time"),
+              "high": F.max("high"), "low": F.min("low"), "quote_asset_volume": F.sum(notional), "open_time": F.min("open_time"),
+              "last_idx": F.coalesce(F.max("new_idx"), F.max("last_idx")), "taken_until": F.max("taken_until")}
+    names = [f for f in _BEGUN_SCHEMA if f.name != "coin"]
+    return rest.groupBy("coin").agg(*[values.get(f.name, F.sum(f.name)).cast(f.dataType).alias(f.name) for f in names])
+
+
+def bar_step(spark, batch: DataFrame, store: str, batch_id: int, threshold, allowance) -> None:
+    """Take in a batch of landed candles and append the bars closed by candles older than the watermark.
+
+    Only what the last batch left is read again: one begun bar per coin and the candles within ``allowance``.
     """
-    firsts = (read_before(spark, f"{landed}_first_seen", _FIRST_SEEN_SCHEMA, batch_id + 1)
-              .groupBy("coin").agg(F.min("first_open_time").alias("first_open_time")))
-    resume = bars.groupBy("coin").agg(F.max("end_time").alias("resume_at"))
-    bound = (firsts.join(resume, "coin", "left")
-             .agg(F.min(F.coalesce("resume_at", "first_open_time"))).first()[0])
-    candles = read_before(spark, landed, CANDLE_SCHEMA, batch_id + 1)
-    return candles if bound is None else candles.where(F.col("open_time") >= F.lit(bound))
-
-
-def bar_step(spark, landed: str, bars: str, batch_id: int, threshold, allowance) -> None:
-    """Append bars closed by candles older than the watermark (all candles if allowance is None)."""
-    stored = read_before(spark, bars, BAR_SCHEMA, batch_id)
-    candles = _read_from(spark, landed, stored, batch_id)
-    if allowance is not None:
-        newest = candles.agg(F.max("open_time")).first()[0]
-        if newest is None:
-            write_batch(spark.createDataFrame([], BAR_SCHEMA), bars, batch_id)
-            return
-        candles = candles.where(F.col("open_time") <= F.lit(newest - allowance))
-    write_batch(extend_bars(stored, candles, threshold), bars, batch_id)
-
-
-def feature_step(spark, bars: str, features: str, batch_id: int, horizons) -> None:
-    """Append feature rows of every bar whose label bar now exists."""
-    all_bars = read_before(spark, bars, BAR_SCHEMA, batch_id + 1)
-    stored = read_before(spark, features, FEATURE_SCHEMA, batch_id)
-    write_batch(FT.extend_features(all_bars, stored, horizons), features, batch_id)
+    begun, waiting = _waiting(spark, store, batch_id - 1)
+    fresh = _not_taken(landed_candles(batch), begun).join(waiting.select("coin", "open_time"), ["coin", "open_time"], "left_anti")
+    write_batch(waiting.unionByName(fresh), f"{store}/candles", batch_id)
+    candles = read_batch(spark, f"{store}/candles", CANDLE_SCHEMA, batch_id)
+    newest = candles.select("open_time").union(begun.select("taken_until")).agg(F.max("open_time")).first()[0]
+    final = candles.where("false") if newest is None else candles.where(F.col("open_time") <= F.lit(newest - allowance))
+    write_batch(_finished(begun, final, threshold), f"{store}/bars", batch_id)
+    write_batch(_begun(begun, final, read_batch(spark, f"{store}/bars", BAR_SCHEMA, batch_id)), f"{store}/begun", batch_id)
+
+
+def feature_step(spark, store: str, batch_id: int, horizons) -> DataFrame:
+    """Append feature rows of every bar whose label bar came with this batch; returns the bars that later batches look back on."""
+    earlier = read_batch(spark, f"{store}/recent_bars", BAR_SCHEMA, batch_id - 1)
+    fresh = read_batch(spark, f"{store}/bars", BAR_SCHEMA, batch_id)
+    bars = earlier.unionByName(fresh)
+    # Every earlier batch wrote all rows it could: up to the last bar that had a label.
+    done = (earlier.groupBy("coin").agg(F.max("idx").alias("last"))
+            .select("coin", F.explode(F.array(*[F.lit(int(a)) for a in horizons])).alias("aggregation"), "last")
+            .select("coin", "aggregation", (F.col("last") - F.col("aggregation")).alias("idx"))
+            .where(F.col("idx") >= lookback_bars(F.col("aggregation"))))
+    within = reached(fresh, horizons)
+    grown = bars.join(fresh.select("coin").distinct(), "coin", "left_semi")
+    write_batch(FT.extend_features(grown, done, within) if within else no_features(bars), f"{store}/features", batch_id)
+    last = bars.groupBy("coin").agg(F.max("idx").alias("last"))
+    span = lookback_bars(max(horizons)) + max(horizons)
+    return bars.join(last, "coin").where(F.col("idx") > F.col("last") - span).select(*BAR_COLUMNS)
 
 
 def candles_to_bars(candles: DataFrame, store: str, checkpoint: str,
                     threshold=DEFAULT_THRESHOLD, allowance=DEFAULT_ALLOWANCE,
                     horizons=None, trigger: dict | None = None):
-    """Start a query maintaining the landed-candle and bar tables (and features if ``horizons``)."""
+    """Start a query maintaining the bar table (and features if ``horizons``) under ``store``."""
     spark = candles.sparkSession
-    landed, bars, features = f"{store}/landed", f"{store}/bars", f"{store}/features"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        _land(spark, batch, landed, batch_id)
-        bar_step(spark, landed, bars, batch_id, threshold, allowance)
+        bar_step(spark, batch, store, batch_id, threshold, allowance)
         if horizons:
-            feature_step(spark, bars, features, batch_id, horizons)
+            write_batch(feature_step(spark, store, batch_id, horizons), f"{store}/recent_bars", batch_id)
 
     return (candles.writeStream.foreachBatch(step)
             .option("checkpointLocation", checkpoint)
@@ -171,13 +197,18 @@ def candles_to_bars(candles: DataFrame, store: str, checkpoint: str,
 
 
 def close_bars(spark: SparkSession, store: str, threshold=DEFAULT_THRESHOLD, horizons=None) -> None:
-    """After the input ends: finish every bar the landed candles complete."""
-    landed, bars = f"{store}/landed", f"{store}/bars"
-    final = max(last_batch(spark, landed), last_batch(spark, bars)) + 1
-    write_batch(spark.createDataFrame([], CANDLE_SCHEMA), landed, final)
-    bar_step(spark, landed, bars, final, threshold, None)
+    """After the input ends: finish every bar the landed candles complete.
+
+    These rows take the number of the next batch, which writes over them if more input comes.
+    """
+    streamed = last_batch(spark, f"{store}/begun")
+    if last_batch(spark, f"{store}/closed") > streamed:
+        return
+    begun, waiting = _waiting(spark, store, streamed)
+    write_batch(_finished(begun, waiting, threshold), f"{store}/bars", streamed + 1)
     if horizons:
-        feature_step(spark, bars, f"{store}/features", final, horizons)
+        feature_step(spark, store, streamed + 1, horizons)
+    write_batch(spark.range(1), f"{store}/closed", streamed + 1)
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -123,6 +123,24 @@ def _land_in_order(src: str, name: str, dest, parts: int, order: str) -> None:
         os.utime(dest / f"{name}_{k}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
 
 
+def test_feature_stream_equals_the_batch_table_and_reads_no_old_candles(spark, data_root, tmp_path):
+    from pandas.testing import assert_frame_equal
+
+    from marketflow.operators import features as FT
+
+    sf = os.path.join(data_root, "sf0.01")
+    _land_in_order(sf, "minute_candles", tmp_path / "landing", 4, "ingested_at")
+    store = str(tmp_path / "store")
+    run = lambda: streams.stream_features(spark, sf, horizons=(1, 2), store=store, source_dir=str(tmp_path / "landing"), batch_bytes=1)
+    key = ["coin", "aggregation", "idx"]
+    first = _sorted_rows(run(), key)
+    want = _sorted_rows(FT.feature_table(market.bars_of(spark, sf), (1, 2)), key)
+    assert len(want) > 0
+    assert_frame_equal(first, want)
+    assert_frame_equal(_sorted_rows(run(), key), want)
+    assert len([d for d in os.listdir(f"{store}/begun") if d.startswith("batch=")]) == 4
+
+
 def test_tick_stream_equals_batch_candles_across_batches_and_restart(spark, data_root, tmp_path):
     sf = os.path.join(data_root, "sf0.01")
     _land_in_order(sf, "trade_ticks", tmp_path / "landing", 4, "received_at")
