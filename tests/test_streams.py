@@ -141,6 +141,30 @@ def test_feature_stream_equals_the_batch_table_and_reads_no_old_candles(spark, d
     assert len([d for d in os.listdir(f"{store}/begun") if d.startswith("batch=")]) == 4
 
 
+def test_bar_stream_leaves_one_begun_bar_per_coin_instead_of_its_history(spark, tmp_path):
+    """Made-up candles of a coin that trades too little to close a bar before its last candle."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from pyspark.sql import types as T
+
+    from marketflow.schemas import BAR_SCHEMA, CANDLE_SCHEMA
+    from marketflow.streaming import pipeline as P
+
+    schema = T.StructType(CANDLE_SCHEMA.fields + [T.StructField("ingested_at", T.TimestampType())])
+    one, store = Decimal(1), str(tmp_path / "store")
+    for k in range(3):
+        times = [dt.datetime(2024, 3, 1) + dt.timedelta(minutes=100 * k + m) for m in range(100)]
+        batch = spark.createDataFrame([("AAA", t, one, one, one, one, one, one, 1, one, one, t) for t in times], schema)
+        P.bar_step(spark, batch, store, k, 1000, dt.timedelta(minutes=10))
+        assert spark.read.parquet(f"{store}/candles/batch={k}").count() <= 110
+    P.close_bars(spark, store, threshold=299)
+    bar = P.read_table(spark, f"{store}/bars", BAR_SCHEMA).collect()
+    assert [(b.open_time, b.end_time, b.volume) for b in bar] == [(dt.datetime(2024, 3, 1), times[-1], 300)]
+    begun = spark.read.parquet(f"{store}/begun/batch=2").first()
+    assert (begun.open_time, begun.volume, begun.trades) == (dt.datetime(2024, 3, 1), 290, 290)
+
+
 def test_tick_stream_equals_batch_candles_across_batches_and_restart(spark, data_root, tmp_path):
     sf = os.path.join(data_root, "sf0.01")
     _land_in_order(sf, "trade_ticks", tmp_path / "landing", 4, "received_at")
