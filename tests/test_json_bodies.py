@@ -33,3 +33,13 @@ def test_is_json(spark):
     texts = {"null": True, " null\n": True, "nullx": False, "[1]": True, "[1]]": False, '{"a": 1}': True, "": False, None: False}
     table = spark.createDataFrame([(t,) for t in texts], "t string")
     assert {r.t: r.ok for r in table.select("t", F.coalesce(is_json(F.col("t")), F.lit(False)).alias("ok")).collect()} == texts
+
+
+def test_requests_from_one_file_are_parsed_by_several_tasks(spark):
+    bodies = ['[{"open_time": 0}, {"open_time": 60000}]'] * 40
+    table = spark.createDataFrame([(i, 5, T0, b) for i, b in enumerate(bodies)],
+                                  "request_id long, horizon int, submitted_at timestamp, body string").coalesce(1)
+    records, _ = parse_requests(table, [5])
+    places = records.withColumn("task", F.spark_partition_id())
+    assert places.count() == 80
+    assert places.select("task").distinct().count() > 1
