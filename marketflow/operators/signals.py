@@ -25,6 +25,7 @@ from marketflow.sources.sinks import write_table
 # Above this many configurations the signal cross product is planned as a
 # shuffle instead of a broadcast nested-loop join.
 MAX_BROADCAST_CONFIGS = 100_000
+CONFIG_GROUPS = 8
 BUY, SELL, HOLD = "BUY", "SELL", "HOLD"
 
 
@@ -34,13 +35,28 @@ def _configs_side(configs: DataFrame) -> DataFrame:
     return F.broadcast(configs) if n <= MAX_BROADCAST_CONFIGS else configs
 
 
+def _every_config(rows: DataFrame, configs: DataFrame) -> DataFrame:
+    """Each row with each configuration, one coin's rows for one ``config_group`` in one partition.
+
+    Rows are copied once per group and meet the group's configurations there, so later work per configuration and
+    coin needs no shuffle of the far larger product.
+    """
+    n = configs.count()
+    if n > MAX_BROADCAST_CONFIGS:
+        return rows.crossJoin(configs)
+    groups = max(1, min(n, CONFIG_GROUPS))
+    copies = (rows.withColumn("config_group", F.explode(F.array(*[F.lit(g) for g in range(groups)])))
+              .repartition(cpu_partitions(rows.sparkSession), "coin", "config_group"))
+    grouped = configs.withColumn("config_group", F.pmod(F.hash("config_id"), F.lit(groups)))
+    return copies.join(F.broadcast(grouped), "config_group")
+
+
 def trade_signals(labels: DataFrame, configs: DataFrame, pred_col: str = "pred_5") -> DataFrame:
     """BUY/SELL/HOLD for every bar with a non-null ``pred_col`` and every configuration."""
     rows = labels.where(F.col(pred_col).isNotNull()).select(
         "coin", "idx", "open_time", F.col("close_value").alias("price"),
         F.col(pred_col).alias("pred"))
-    cfg = _configs_side(configs.select("config_id", *CONFIG_PARAMS))
-    both = rows.crossJoin(cfg)
+    both = _every_config(rows, configs.select("config_id", *CONFIG_PARAMS))
     signal = (F.when(F.col("pred") >= F.col("buy_thr"), F.lit(BUY))
               .when(F.col("pred") < F.col("sell_thr"), F.lit(SELL))
               .otherwise(F.lit(HOLD)))
@@ -121,10 +137,12 @@ def lot_exits(signals: DataFrame, prices: DataFrame) -> DataFrame:
     ``prices`` has one row per bar (``coin``, ``idx``, ``open_time``, ``close_value``); times and prices
     come from there, not from the far larger ``signals``.
     """
-    narrow = signals.select("config_id", "coin", "idx", F.col("price").cast("double").alias("price"),
+    group = [c for c in signals.columns if c == "config_group"]
+    narrow = signals.select(*group, "config_id", "coin", "idx", F.col("price").cast("double").alias("price"),
                             "signal", "min_profit", "max_loss")
-    exits = (narrow.repartition(cpu_partitions(signals.sparkSession), "config_id", "coin")
-             .groupBy("config_id", "coin").applyInPandas(_exit_search(), schema=_EXIT_SCHEMA))
+    if not group:
+        narrow = narrow.repartition(cpu_partitions(signals.sparkSession), "config_id", "coin")
+    exits = narrow.groupBy(*group, "config_id", "coin").applyInPandas(_exit_search(), schema=_EXIT_SCHEMA)
     entry = prices.select("coin", F.col("idx").alias("entry_idx"), F.col("open_time").alias("entry_time"),
                           F.col("close_value").alias("entry_price"))
     leave = prices.select("coin", F.col("idx").alias("exit_idx"), F.col("open_time").alias("exit_time"),
@@ -135,6 +153,13 @@ def lot_exits(signals: DataFrame, prices: DataFrame) -> DataFrame:
                     "exit_idx", "exit_time", "exit_price", "exit_type"))
 
 
+def sized_lots(lots: DataFrame, configs: DataFrame, initial_balance: float = 1000.0) -> DataFrame:
+    """Lots with the quantity that their configuration's fixed stake buys."""
+    qty = F.col("position_sizing") * F.lit(float(initial_balance)) / F.col("entry_price").cast("double")
+    return (lots.join(_configs_side(configs.select("config_id", "position_sizing")), "config_id")
+            .withColumn("qty", qty).where(F.col("qty") >= 0))
+
+
 def lot_fills(lots: DataFrame, configs: DataFrame, initial_balance: float = 1000.0) -> DataFrame:
     """A BUY fill per lot and a SELL fill per exit, with a fixed stake per lot.
 
@@ -142,9 +167,7 @@ def lot_fills(lots: DataFrame, configs: DataFrame, initial_balance: float = 1000
     one bar; it is a running count split by day, so a busy account is not
     numbered in a single task.
     """
-    sized = lots.join(configs.select("config_id", "position_sizing"), "config_id")
-    qty = F.col("position_sizing") * F.lit(float(initial_balance)) / F.col("entry_price").cast("double")
-    sized = sized.withColumn("qty", qty).where(F.col("qty") >= 0)
+    sized = sized_lots(lots, configs, initial_balance)
     buy = F.struct(F.col("entry_time").alias("ts"), F.lit(BUY).alias("side"),
                    F.col("entry_price").alias("price"))
     sell = F.struct(F.col("exit_time").alias("ts"), F.lit(SELL).alias("side"),
@@ -165,13 +188,13 @@ def _last_close(prices: DataFrame) -> DataFrame:
     return prices.groupBy("coin").agg(F.max_by("close_value", "idx").alias("last_close"))
 
 
-def book(fills: DataFrame, lots: DataFrame, prices: DataFrame,
+def book(lots: DataFrame, configs: DataFrame, prices: DataFrame,
          initial_balance: float = 1000.0, fee: float = 0.001) -> DataFrame:
-    """Per-lot outcome: buy cost, sell proceeds or open value at the coin's last close."""
-    qty = fills.where(F.col("side") == BUY).select(
-        F.col("account").alias("config_id"), "coin", "entry_idx", "qty")
-    priced = (lots.join(qty, ["config_id", "coin", "entry_idx"])
-              .join(_last_close(prices), "coin", "left"))
+    """Per-lot outcome: buy cost, sell proceeds or open value at the coin's last close.
+
+    Quantities come from the lots themselves, so the far more numerous fills aren't matched with them.
+    """
+    priced = sized_lots(lots, configs, initial_balance).join(_last_close(prices), "coin", "left")
     cost = F.col("qty") * F.col("entry_price").cast("double") * (1 + fee)
     proceeds = F.col("qty") * F.col("exit_price").cast("double") * (1 - fee)
     value = F.col("qty") * F.col("last_close").cast("double")
@@ -201,7 +224,7 @@ def sweep(prices: DataFrame, configs: DataFrame, pred_col: str = "pred_5",
         F.sum("flow").alias("flows"),
         F.max((F.col("side") == BUY) & (F.lit(float(initial_balance)) + F.col("booked") <= 0))
         .alias("overdrawn"))
-    outcome = book(fills, lots, prices, initial_balance, fee)
+    outcome = book(lots, configs, prices, initial_balance, fee)
     per_cfg_lots = outcome.groupBy("config_id").agg(
         F.count("*").alias("n_lots"),
         F.sum(F.col("is_open").cast("long")).alias("n_open"),
@@ -221,10 +244,8 @@ def backtest_by_coin(prices: DataFrame, configs: DataFrame, pred_col: str = "pre
                      initial_balance: float = 1000.0, fee: float = 0.001) -> DataFrame:
     """Per configuration and coin: lots, closed lots, realised PnL and open lots' value and cost."""
     signals = trade_signals(prices, configs, pred_col)
-    # Written once: fills, cash and open values all read the lots, and the exit search is the costly part.
-    lots = write_table(lot_exits(signals, prices), run_dir(prices.sparkSession, "lots"))
-    fills = lot_fills(lots, configs, initial_balance)
-    outcome = book(fills, lots, prices, initial_balance, fee)
+    lots = lot_exits(signals, prices)
+    outcome = book(lots, configs, prices, initial_balance, fee)
     per_coin = outcome.groupBy("config_id", "coin").agg(
         F.count("*").alias("n_lots"),
         F.sum((~F.col("is_open")).cast("long")).alias("n_closed"),

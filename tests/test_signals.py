@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from marketflow.operators.signals import (backtest_by_coin, lot_exits, sweep, trade_signals)
+from marketflow.operators.signals import (backtest_by_coin, book, lot_exits, sweep, trade_signals)
 
 LABELS = "coin string, idx long, open_time timestamp, close_value decimal(24,8), pred_5 double"
 CONFIGS = ("config_id long, buy_thr double, sell_thr double, min_profit double, max_loss double, "
@@ -44,3 +44,19 @@ def test_by_coin_adds_up(spark):
     r = backtest_by_coin(labels(spark), configs(spark)).first()
     assert 1000 + r.realised_pnl + r.open_value - r.open_cost == pytest.approx(1001.2485)
     assert (r.n_lots, r.n_closed) == (3, 2)
+
+
+def test_lots_are_booked_without_their_fills(spark):
+    lots = spark.createDataFrame([(1, "AAA", 0, 10.0, 2, 20.0), (1, "AAA", 1, 20.0, None, None)],
+                                 "config_id long, coin string, entry_idx long, entry_price double, exit_idx long, exit_price double")
+    configs = spark.createDataFrame([(1, 0.1)], "config_id long, position_sizing double")
+    prices = spark.createDataFrame([("AAA", 0, 10.0), ("AAA", 3, 40.0)], "coin string, idx long, close_value double")
+    booked = book(lots, configs, prices, initial_balance=1000.0, fee=0.0).orderBy("entry_idx").collect()
+    assert [(b.is_open, b.cost, b.proceeds, b.open_value) for b in booked] == [(False, 100.0, 200.0, 0.0), (True, 100.0, 0.0, 200.0)]
+
+
+def test_exits_are_searched_without_shuffling_every_signal(spark):
+    configs = spark.createDataFrame([(i, 0.0, -0.01, 0.05, -0.1, 0.1) for i in range(20)], CONFIGS)
+    exits = lot_exits(trade_signals(labels(spark), configs), labels(spark))
+    assert "hashpartitioning(config_id" not in exits._jdf.queryExecution().toString()
+    assert exits.select("config_id").distinct().count() == 20
