@@ -160,12 +160,12 @@ def sized_lots(lots: DataFrame, configs: DataFrame, initial_balance: float = 100
             .withColumn("qty", qty).where(F.col("qty") >= 0))
 
 
-def lot_fills(lots: DataFrame, configs: DataFrame, initial_balance: float = 1000.0) -> DataFrame:
+def lot_fills(lots: DataFrame, configs: DataFrame, initial_balance: float = 1000.0, numbered: bool = True) -> DataFrame:
     """A BUY fill per lot and a SELL fill per exit, with a fixed stake per lot.
 
     ``seq`` numbers an account's fills by time, the buy before any sell within
     one bar; it is a running count split by day, so a busy account is not
-    numbered in a single task.
+    numbered in a single task.  Callers that order fills themselves leave it out (``numbered=False``).
     """
     sized = sized_lots(lots, configs, initial_balance)
     buy = F.struct(F.col("entry_time").alias("ts"), F.lit(BUY).alias("side"),
@@ -176,12 +176,14 @@ def lot_fills(lots: DataFrame, configs: DataFrame, initial_balance: float = 1000
     fills = sized.select(F.col("config_id").alias("account"), "coin", "entry_idx", "qty",
                          F.col("entry_price").alias("lot_price"), F.explode(legs).alias("f"))
     fills = fills.select("account", "coin", "entry_idx", "f.ts", "f.side", "f.price", "qty", "lot_price")
+    if not numbered:
+        return fills
     side_rank = F.when(F.col("side") == BUY, 0).otherwise(1)
     fills = fills.withColumn("_side_rank", side_rank)
-    numbered = running_sum(fills, ["account"], ["ts", "_side_rank", "coin", "entry_idx"],
-                           F.lit(1).cast("long"), "seq", time_bucket("ts", 86400))
-    return numbered.select("account", "coin", "entry_idx", "ts", F.col("seq").cast("long"),
-                           "side", "price", "qty", "lot_price")
+    counted = running_sum(fills, ["account"], ["ts", "_side_rank", "coin", "entry_idx"],
+                          F.lit(1).cast("long"), "seq", time_bucket("ts", 86400))
+    return counted.select("account", "coin", "entry_idx", "ts", F.col("seq").cast("long"),
+                          "side", "price", "qty", "lot_price")
 
 
 def _last_close(prices: DataFrame) -> DataFrame:
@@ -209,17 +211,20 @@ def sweep(prices: DataFrame, configs: DataFrame, pred_col: str = "pred_5",
           initial_balance: float = 1000.0, fee: float = 0.001) -> DataFrame:
     """Final net worth of every configuration over all coins.
 
-    Fills are booked per account = config_id in ``seq`` order; ``overdrawn``
+    Fills are booked per account = config_id by time, buys first; ``overdrawn``
     marks a configuration where some buy left the running cash at or below zero.
+    Buys only lower the cash, so the last of those at one time tells for all of them.
     """
     signals = trade_signals(prices, configs, pred_col)
     # Written once: fills, cash and open values all read the lots, and the exit search is the costly part.
     lots = write_table(lot_exits(signals, prices), run_dir(prices.sparkSession, "lots"))
-    fills = lot_fills(lots, configs, initial_balance)
+    fills = lot_fills(lots, configs, initial_balance, numbered=False)
     flows = fills.withColumn(
         "flow", F.when(F.col("side") == BUY, -F.col("qty") * F.col("price").cast("double") * (1 + fee))
         .otherwise(F.col("qty") * F.col("price").cast("double") * (1 - fee)))
-    cash = running_sum(flows, ["account"], ["seq"], F.col("flow"), "booked", time_bucket("ts", 86400))
+    at_once = flows.groupBy("account", "ts", "side").agg(F.sum("flow").alias("flow"))
+    # "BUY" sorts before "SELL".
+    cash = running_sum(at_once, ["account"], ["ts", "side"], F.col("flow"), "booked", time_bucket("ts", 86400))
     per_cfg_cash = cash.groupBy(F.col("account").alias("config_id")).agg(
         F.sum("flow").alias("flows"),
         F.max((F.col("side") == BUY) & (F.lit(float(initial_balance)) + F.col("booked") <= 0))

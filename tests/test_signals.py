@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from marketflow.operators.signals import (backtest_by_coin, book, lot_exits, sweep, trade_signals)
+from marketflow.operators.signals import (backtest_by_coin, book, lot_exits, lot_fills, sweep, trade_signals)
 
 LABELS = "coin string, idx long, open_time timestamp, close_value decimal(24,8), pred_5 double"
 CONFIGS = ("config_id long, buy_thr double, sell_thr double, min_profit double, max_loss double, "
@@ -60,3 +60,13 @@ def test_exits_are_searched_without_shuffling_every_signal(spark):
     exits = lot_exits(trade_signals(labels(spark), configs), labels(spark))
     assert "hashpartitioning(config_id" not in exits._jdf.queryExecution().toString()
     assert exits.select("config_id").distinct().count() == 20
+
+
+@pytest.mark.parametrize("stake, overdrawn", [(0.4, False), (0.6, True)])
+def test_buys_at_one_time_count_together_and_fills_stay_unnumbered(spark, stake, overdrawn):
+    both = labels(spark).where("idx = 0").selectExpr("explode(array('X', 'Y')) coin", "idx", "open_time", "close_value", "pred_5")
+    configs = spark.createDataFrame([(1, 0.0, -1.0, 9.0, -1.0, stake)], CONFIGS)
+    row = sweep(both, configs).first()
+    assert (row.n_lots, row.n_open, row.overdrawn) == (2, 2, overdrawn)
+    fills = lot_fills(lot_exits(trade_signals(both, configs), both), configs, numbered=False)
+    assert "seq" not in fills.columns and fills.count() == 2
