@@ -12,7 +12,8 @@ configurations and coins evaluate independently and in parallel.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,20 +64,25 @@ def trade_signals(labels: DataFrame, configs: DataFrame, pred_col: str = "pred_5
     return both.withColumn("signal", signal)
 
 
-_EXIT_SCHEMA = T.StructType([
-    T.StructField("config_id", T.LongType()),
-    T.StructField("coin", T.StringType()),
-    T.StructField("entry_idx", T.LongType()),
-    T.StructField("exit_idx", T.LongType()),
-    T.StructField("exit_type", T.StringType()),
-])
+def _exit_schema(price: T.DataType) -> T.StructType:
+    return T.StructType([
+        T.StructField("config_id", T.LongType()),
+        T.StructField("coin", T.StringType()),
+        T.StructField("entry_idx", T.LongType()),
+        T.StructField("entry_time", T.TimestampType()),
+        T.StructField("entry_price", price),
+        T.StructField("exit_idx", T.LongType()),
+        T.StructField("exit_time", T.TimestampType()),
+        T.StructField("exit_price", price),
+        T.StructField("exit_type", T.StringType()),
+    ])
 
 
 def _exit_search():
     """The per-series exit search, built as a closure so it ships to workers by value."""
     buy, sell = BUY, SELL
 
-    def first_exits(pdf: pd.DataFrame) -> pd.DataFrame:
+    def first_exits(bars: pa.Table) -> pa.Table:
         """First exit at or after each BUY of one (configuration, coin) series.
 
         Sparse tables of range max price and range min SELL price let every entry
@@ -84,14 +90,12 @@ def _exit_search():
         ``p -> p / entry - 1`` is monotone, so a range triggers exactly when its
         extreme price does.
         """
-        pdf = pdf.sort_values("idx", kind="stable")
-        price = pdf["price"].to_numpy(dtype=np.float64)
-        sig = pdf["signal"].to_numpy()
-        idx = pdf["idx"].to_numpy(dtype=np.int64)
+        bars = bars.take(pa.array(np.argsort(bars["idx"].to_numpy(), kind="stable")))
+        price = bars["price"].to_numpy()
         n = len(price)
-        min_profit = float(pdf["min_profit"].iloc[0])
-        max_loss = float(pdf["max_loss"].iloc[0])
-        is_sell = sig == sell
+        min_profit = bars["min_profit"][0].as_py()
+        max_loss = bars["max_loss"][0].as_py()
+        is_sell = pc.equal(bars["signal"], sell).to_numpy()
         sell_price = np.where(is_sell, price, np.inf)
         highs, lows = [price], [sell_price]
         step = 1
@@ -101,7 +105,7 @@ def _exit_search():
             lows.append(np.minimum(lo[:-step], lo[step:]))
             step *= 2
 
-        entries = np.flatnonzero(sig == buy)
+        entries = np.flatnonzero(pc.equal(bars["signal"], buy).to_numpy())
         entry_price = price[entries]
         valid = entry_price != 0
         cur = entries.copy()
@@ -119,13 +123,12 @@ def _exit_search():
             r = price[at] / entry_price - 1
         stop = found & is_sell[at] & (r < max_loss)
         exit_type = np.where(stop, "stop", np.where(found, "profit", None))
-        exit_idx = pd.Series(np.where(found, idx[at], 0), dtype="Int64").mask(~pd.Series(found))
-        return pd.DataFrame({
-            "config_id": np.full(len(entries), pdf["config_id"].iloc[0], dtype=np.int64),
-            "coin": np.full(len(entries), pdf["coin"].iloc[0], dtype=object),
-            "entry_idx": idx[entries],
-            "exit_idx": exit_idx,
-            "exit_type": exit_type,
+        entry, leave = bars.take(pa.array(entries)), bars.take(pa.array(at, mask=~found))
+        return pa.table({
+            "config_id": entry["config_id"], "coin": entry["coin"],
+            "entry_idx": entry["idx"], "entry_time": entry["open_time"], "entry_price": entry["close_value"],
+            "exit_idx": leave["idx"], "exit_time": leave["open_time"], "exit_price": leave["close_value"],
+            "exit_type": pa.array(exit_type, pa.string()),
         })
 
     return first_exits
@@ -134,23 +137,16 @@ def _exit_search():
 def lot_exits(signals: DataFrame, prices: DataFrame) -> DataFrame:
     """For each BUY (a lot), its exit bar and type, or nulls while the lot stays open.
 
-    ``prices`` has one row per bar (``coin``, ``idx``, ``open_time``, ``close_value``); times and prices
-    come from there, not from the far larger ``signals``.
+    Times and prices travel with the signals into the search, as looking them up afterwards would shuffle every
+    lot.  Prices are returned in the type they have in ``prices``, the bars that the signals were made from.
     """
     group = [c for c in signals.columns if c == "config_group"]
-    narrow = signals.select(*group, "config_id", "coin", "idx", F.col("price").cast("double").alias("price"),
-                            "signal", "min_profit", "max_loss")
+    price = prices.schema["close_value"].dataType
+    narrow = signals.select(*group, "config_id", "coin", "idx", "open_time", F.col("price").cast(price).alias("close_value"),
+                            F.col("price").cast("double").alias("price"), "signal", "min_profit", "max_loss")
     if not group:
         narrow = narrow.repartition(cpu_partitions(signals.sparkSession), "config_id", "coin")
-    exits = narrow.groupBy(*group, "config_id", "coin").applyInPandas(_exit_search(), schema=_EXIT_SCHEMA)
-    entry = prices.select("coin", F.col("idx").alias("entry_idx"), F.col("open_time").alias("entry_time"),
-                          F.col("close_value").alias("entry_price"))
-    leave = prices.select("coin", F.col("idx").alias("exit_idx"), F.col("open_time").alias("exit_time"),
-                          F.col("close_value").alias("exit_price"))
-    return (exits.join(entry, ["coin", "entry_idx"])
-            .join(leave, ["coin", "exit_idx"], "left")
-            .select("config_id", "coin", "entry_idx", "entry_time", "entry_price",
-                    "exit_idx", "exit_time", "exit_price", "exit_type"))
+    return narrow.groupBy(*group, "config_id", "coin").applyInArrow(_exit_search(), schema=_exit_schema(price))
 
 
 def sized_lots(lots: DataFrame, configs: DataFrame, initial_balance: float = 1000.0) -> DataFrame:
@@ -160,12 +156,14 @@ def sized_lots(lots: DataFrame, configs: DataFrame, initial_balance: float = 100
             .withColumn("qty", qty).where(F.col("qty") >= 0))
 
 
-def lot_fills(lots: DataFrame, configs: DataFrame, initial_balance: float = 1000.0, numbered: bool = True) -> DataFrame:
+def lot_fills(lots: DataFrame, configs: DataFrame, initial_balance: float = 1000.0, numbered: bool = True,
+              keep: tuple[str, ...] = ()) -> DataFrame:
     """A BUY fill per lot and a SELL fill per exit, with a fixed stake per lot.
 
     ``seq`` numbers an account's fills by time, the buy before any sell within
     one bar; it is a running count split by day, so a busy account is not
-    numbered in a single task.  Callers that order fills themselves leave it out (``numbered=False``).
+    numbered in a single task.  Callers that order fills themselves leave it out (``numbered=False``);
+    their fills can ``keep`` further columns of the lots.
     """
     sized = sized_lots(lots, configs, initial_balance)
     buy = F.struct(F.col("entry_time").alias("ts"), F.lit(BUY).alias("side"),
@@ -174,8 +172,8 @@ def lot_fills(lots: DataFrame, configs: DataFrame, initial_balance: float = 1000
                     F.col("exit_price").alias("price"))
     legs = F.when(F.col("exit_idx").isNull(), F.array(buy)).otherwise(F.array(buy, sell))
     fills = sized.select(F.col("config_id").alias("account"), "coin", "entry_idx", "qty",
-                         F.col("entry_price").alias("lot_price"), F.explode(legs).alias("f"))
-    fills = fills.select("account", "coin", "entry_idx", "f.ts", "f.side", "f.price", "qty", "lot_price")
+                         F.col("entry_price").alias("lot_price"), *keep, F.explode(legs).alias("f"))
+    fills = fills.select("account", "coin", "entry_idx", "f.ts", "f.side", "f.price", "qty", "lot_price", *keep)
     if not numbered:
         return fills
     side_rank = F.when(F.col("side") == BUY, 0).otherwise(1)
@@ -192,17 +190,18 @@ def _last_close(prices: DataFrame) -> DataFrame:
 
 def book(lots: DataFrame, configs: DataFrame, prices: DataFrame,
          initial_balance: float = 1000.0, fee: float = 0.001) -> DataFrame:
-    """Per-lot outcome: buy cost, sell proceeds or open value at the coin's last close.
+    """Lots with their outcome: buy cost, sell proceeds or open value at the coin's last close.
 
-    Quantities come from the lots themselves, so the far more numerous fills aren't matched with them.
+    Quantities come from the lots themselves, so the far more numerous fills aren't matched with them.  The last
+    closes, one row per coin, go to the lots, which stay where they are.
     """
-    priced = sized_lots(lots, configs, initial_balance).join(_last_close(prices), "coin", "left")
+    priced = sized_lots(lots, configs, initial_balance).join(F.broadcast(_last_close(prices)), "coin", "left")
     cost = F.col("qty") * F.col("entry_price").cast("double") * (1 + fee)
     proceeds = F.col("qty") * F.col("exit_price").cast("double") * (1 - fee)
     value = F.col("qty") * F.col("last_close").cast("double")
     is_open = F.col("exit_idx").isNull()
     return priced.select(
-        "config_id", "coin", "entry_idx", is_open.alias("is_open"), cost.alias("cost"),
+        *lots.columns, is_open.alias("is_open"), cost.alias("cost"),
         F.when(is_open, F.lit(0.0)).otherwise(proceeds).alias("proceeds"),
         F.when(is_open, value).otherwise(F.lit(0.0)).alias("open_value"))
 
@@ -216,27 +215,23 @@ def sweep(prices: DataFrame, configs: DataFrame, pred_col: str = "pred_5",
     Buys only lower the cash, so the last of those at one time tells for all of them.
     """
     signals = trade_signals(prices, configs, pred_col)
-    # Written once: fills, cash and open values all read the lots, and the exit search is the costly part.
-    lots = write_table(lot_exits(signals, prices), run_dir(prices.sparkSession, "lots"))
-    fills = lot_fills(lots, configs, initial_balance, numbered=False)
-    flows = fills.withColumn(
-        "flow", F.when(F.col("side") == BUY, -F.col("qty") * F.col("price").cast("double") * (1 + fee))
-        .otherwise(F.col("qty") * F.col("price").cast("double") * (1 - fee)))
-    at_once = flows.groupBy("account", "ts", "side").agg(F.sum("flow").alias("flow"))
+    outcome = book(lot_exits(signals, prices), configs, prices, initial_balance, fee)
+    fills = lot_fills(outcome, configs, initial_balance, numbered=False, keep=("is_open", "cost", "proceeds", "open_value"))
+    # Lots are summed up over coins where they are found.  These sums, written once, are all that the rest reads.
+    bought = F.col("side") == BUY
+    at_once = write_table(fills.groupBy("account", "ts", "side").agg(
+        F.sum(F.when(bought, -F.col("cost")).otherwise(F.col("proceeds"))).alias("flow"),
+        F.count(F.when(bought, 1)).alias("n_lots"),
+        F.count(F.when(bought & F.col("is_open"), 1)).alias("n_open"),
+        F.sum(F.when(bought, F.col("open_value"))).alias("open_value")), run_dir(prices.sparkSession, "flows"))
     # "BUY" sorts before "SELL".
     cash = running_sum(at_once, ["account"], ["ts", "side"], F.col("flow"), "booked", time_bucket("ts", 86400))
-    per_cfg_cash = cash.groupBy(F.col("account").alias("config_id")).agg(
+    per_cfg = cash.groupBy(F.col("account").alias("config_id")).agg(
         F.sum("flow").alias("flows"),
-        F.max((F.col("side") == BUY) & (F.lit(float(initial_balance)) + F.col("booked") <= 0))
-        .alias("overdrawn"))
-    outcome = book(lots, configs, prices, initial_balance, fee)
-    per_cfg_lots = outcome.groupBy("config_id").agg(
-        F.count("*").alias("n_lots"),
-        F.sum(F.col("is_open").cast("long")).alias("n_open"),
-        F.sum("open_value").alias("open_value"))
+        F.max(bought & (F.lit(float(initial_balance)) + F.col("booked") <= 0)).alias("overdrawn"),
+        F.sum("n_lots").alias("n_lots"), F.sum("n_open").alias("n_open"), F.sum("open_value").alias("open_value"))
     return (configs.select("config_id")
-            .join(per_cfg_cash, "config_id", "left")
-            .join(per_cfg_lots, "config_id", "left")
+            .join(per_cfg, "config_id", "left")
             .select("config_id",
                     (F.lit(float(initial_balance)) + F.coalesce("flows", F.lit(0.0))
                      + F.coalesce("open_value", F.lit(0.0))).alias("net_worth"),

@@ -70,3 +70,17 @@ def test_buys_at_one_time_count_together_and_fills_stay_unnumbered(spark, stake,
     assert (row.n_lots, row.n_open, row.overdrawn) == (2, 2, overdrawn)
     fills = lot_fills(lot_exits(trade_signals(both, configs), both), configs, numbered=False)
     assert "seq" not in fills.columns and fills.count() == 2
+
+
+def test_lots_get_times_and_prices_without_a_shuffle(spark):
+    """Bars too many to be sent to every task must not draw all lots into a join."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        exits = lot_exits(trade_signals(labels(spark), configs(spark)), labels(spark))
+        assert "SortMergeJoin" not in exits._jdf.queryExecution().executedPlan().toString()
+        row = exits.where("entry_idx = 3").first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert (row.entry_time, row.entry_price) == (T + dt.timedelta(minutes=3), Decimal(100))
+    assert (row.exit_time, row.exit_price) == (T + dt.timedelta(minutes=5), Decimal(106))
