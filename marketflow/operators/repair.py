@@ -26,6 +26,7 @@ from marketflow.sources.sinks import write_table
 
 FIRST_REACH = dt.timedelta(days=1)   # how far past the last late candle the first attempt reads
 GROWTH = 4                           # later attempts, for coins whose bars have not met yet, read this much further
+MAX_BROADCAST_RUNS = 1_000_000       # above this many runs of bars, tables are shuffled to meet them
 REPLACED_COLUMNS = [*FEATURE_COLUMNS[:3], "old_idx", *FEATURE_COLUMNS[3:]]
 
 
@@ -75,8 +76,10 @@ def rebuilt_ranges(old_bars: DataFrame, candles: DataFrame, late: DataFrame, thr
 def repaired_bars(old_bars: DataFrame, rebuilt: DataFrame, ranges: DataFrame) -> DataFrame:
     """The whole bar table under its new numbers, with ``old_idx``: null where no old bar is equal."""
     values = [c for c in BAR_COLUMNS if c not in ("coin", "idx", "open_time", "end_time")]
+    ranges = F.broadcast(ranges)   # one row per coin
+    inside = old_bars.join(ranges, "coin").where("idx > after_idx and (met_idx is null or idx <= met_idx)")
     # A coin has one bar at most between two given candles.
-    old = old_bars.select("coin", "open_time", "end_time", F.col("idx").alias("old"), F.struct(*values).alias("was"))
+    old = inside.select("coin", "open_time", "end_time", F.col("idx").alias("old"), F.struct(*values).alias("was"))
     compared = rebuilt.join(old, ["coin", "open_time", "end_time"], "left").select(
         *BAR_COLUMNS, F.when(F.struct(*values) == F.col("was"), F.col("old")).alias("old_idx"))
     outside = old_bars.join(ranges, "coin", "left").where("after_idx is null or idx <= after_idx or idx > met_idx").withColumn(
@@ -84,28 +87,44 @@ def repaired_bars(old_bars: DataFrame, rebuilt: DataFrame, ranges: DataFrame) ->
     return outside.select(*BAR_COLUMNS, "old_idx").union(compared)
 
 
-def changed_runs(bars: DataFrame) -> DataFrame:
-    """Runs of neighbouring bars without an equal old one: ``coin``, ``lo`` and ``hi``.
+def bar_runs(bars: DataFrame) -> DataFrame:
+    """All bars as runs of neighbours that gained the same on their old numbers: ``coin``, ``lo``, ``hi`` and ``shift``.
 
-    Neighbouring bars share a candle, so two kept neighbours were neighbours before too and need no run.
+    ``shift`` is null for runs of bars without an equal old one.  Neighbouring bars share a candle, so two kept
+    neighbours were neighbours before too and are in one run.
     """
-    place = F.col("idx") - F.row_number().over(Window.partitionBy("coin").orderBy("idx"))
-    return (bars.where("old_idx is null").select("coin", "idx", place.alias("run"))
-            .groupBy("coin", "run").agg(F.min("idx").alias("lo"), F.max("idx").alias("hi")).drop("run"))
+    gained = bars.select("coin", "idx", (F.col("idx") - F.col("old_idx")).alias("shift"))
+    place = F.col("idx") - F.row_number().over(Window.partitionBy("coin", "shift").orderBy("idx"))
+    runs = gained.withColumn("run", place).groupBy("coin", "shift", "run").agg(F.min("idx").alias("lo"), F.max("idx").alias("hi"))
+    runs = write_table(runs.drop("run"), run_dir(bars.sparkSession, "bar_runs"))
+    return F.broadcast(runs) if runs.count() <= MAX_BROADCAST_RUNS else runs
+
+
+def _looking_at_changes(rows: DataFrame, runs: DataFrame, how: str) -> DataFrame:
+    """Feature rows that look at a changed bar (``how="left_semi"``) or at none (``"left_anti"``)."""
+    a = F.col("f.aggregation")
+    touches = (F.col("f.coin") == F.col("r.coin")) & F.col("f.idx").between(F.col("r.lo") - a, F.col("r.hi") + lookback_bars(a))
+    return rows.alias("f").join(runs.where("shift is null").alias("r"), touches, how)
 
 
 def replaced_features(bars: DataFrame, runs: DataFrame, horizons=HORIZONS) -> DataFrame:
     """Feature rows that look at a changed bar, computed from the bars around the changes only."""
     parts = []
-    around = runs.groupBy("coin").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    around = runs.where("shift is null").groupBy("coin").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     for a in reached(bars, horizons):
         back = lookback_bars(a)
-        near = bars.join(around, "coin").where(F.col("idx").between(F.col("lo") - a - back, F.col("hi") + back + a))
-        rows = FT.feature_table(near.select(*BAR_COLUMNS), (a,)).alias("f")
-        touches = (F.col("f.coin") == F.col("r.coin")) & F.col("f.idx").between(F.col("r.lo") - a, F.col("r.hi") + back)
-        parts.append(rows.join(runs.alias("r"), touches, "left_semi"))
+        near = bars.join(F.broadcast(around), "coin").where(F.col("idx").between(F.col("lo") - a - back, F.col("hi") + back + a))
+        parts.append(_looking_at_changes(FT.feature_table(near.select(*BAR_COLUMNS), (a,)), runs, "left_semi"))
     rows = reduce(DataFrame.union, parts) if parts else no_features(bars)
-    return rows.join(bars.select("coin", "idx", "old_idx"), ["coin", "idx"]).select(*REPLACED_COLUMNS)
+    return (rows.join(runs, "coin").where("idx between lo and hi")
+            .withColumn("old_idx", F.col("idx") - F.col("shift")).select(*REPLACED_COLUMNS))
+
+
+def kept_features(features: DataFrame, runs: DataFrame) -> DataFrame:
+    """Old feature rows that look at no changed bar, under their bars' new numbers."""
+    moved = (features.join(runs.where("shift is not null"), "coin").where("idx between lo - shift and hi - shift")
+             .withColumn("idx", F.col("idx") + F.col("shift")).select(*FEATURE_COLUMNS))
+    return _looking_at_changes(moved, runs, "left_anti")
 
 
 def set_up(store: CycleStore, candles: DataFrame, threshold: float = DEFAULT_THRESHOLD, horizons=HORIZONS) -> None:
@@ -129,13 +148,11 @@ def repair(store: CycleStore, landed: DataFrame, threshold: float = DEFAULT_THRE
         return no_features(landed).withColumn("old_idx", F.lit(None).cast("long")).select(*REPLACED_COLUMNS)
     old_bars = store.latest("bars", BAR_SCHEMA)
     rebuilt, ranges = rebuilt_ranges(old_bars, store.with_new("candles", CANDLE_SCHEMA), late, threshold)
-    numbered = store.add("numbered_bars", repaired_bars(old_bars, rebuilt, ranges))
-    store.add("bars", numbered.select(*BAR_COLUMNS))
-    replaced = store.add("replaced", replaced_features(numbered, changed_runs(numbered), horizons))
-
-    moved = numbered.where("old_idx is not null").select("coin", F.col("idx").alias("new"), F.col("old_idx").alias("idx"))
-    renumbered = (store.latest("features", FEATURE_SCHEMA).join(moved, ["coin", "idx"]).withColumn("idx", F.col("new"))
-                  .select(*FEATURE_COLUMNS).join(replaced.select("coin", "aggregation", "idx"), ["coin", "aggregation", "idx"], "left_anti"))
-    store.add("features", renumbered.select(*FEATURE_COLUMNS).union(replaced.select(*FEATURE_COLUMNS)))
+    bars = store.add("bars", repaired_bars(old_bars, rebuilt, ranges))
+    runs = bar_runs(bars)
+    kept = kept_features(store.latest("features", FEATURE_SCHEMA), runs).withColumn("replaced", F.lit(False))
+    fresh = replaced_features(bars, runs, horizons).withColumn("replaced", F.lit(True))
+    features = store.add("features", fresh.unionByName(kept, allowMissingColumns=True))
+    replaced = features.where("replaced").select(*REPLACED_COLUMNS)
     store.commit(replaced.groupBy("coin").count())
     return replaced

@@ -92,3 +92,17 @@ def test_landed_history(spark, data_root):
     assert rows.columns[:4] == ["coin", "aggregation", "idx", "old_idx"]
     assert rows.count() == rows.select("coin", "aggregation", "idx").distinct().count() > 0
     assert market.repair_history(spark, folder, horizons=(5,), store=store).count() == 0
+
+
+def test_kept_rows_are_renumbered_without_a_shuffle(spark):
+    """One bar came in at number 150; what looks at neither it nor a later neighbour of it only moves."""
+    bars = spark.range(300).selectExpr("'A' coin", "id idx", "case when id < 150 then id when id > 150 then id - 1 end old_idx")
+    old = spark.createDataFrame([("A", 1, i, minute(i), d(1), *[0.0] * 23) for i in (120, 149, 200, 260)], FEATURE_SCHEMA)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = R.kept_features(old, R.bar_runs(bars))
+        assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.idx, r.open_time) for r in kept.collect()) == [(120, minute(120)), (261, minute(260))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
